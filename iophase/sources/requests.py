@@ -22,7 +22,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
                         lambda p: F.regexp_replace(p, r"^\s+|\s+$", ""))
     numbers = F.transform(parts, lambda p: p.try_cast("decimal(38,0)"))
     status = (F.when(raw.isNull() | (F.trim(F.regexp_replace(raw, r"\s", "")) == ""), "missing")
-              .when(~F.forall(parts, lambda p: p.rlike("^[0-9]+$")), "not_a_number")
+              .when(~F.forall(parts, lambda p: p.rlike(r"^[0-9]+\z")), "not_a_number")
               .when(F.size(parts) != 4, "wrong_count")
               .when(F.size(F.array_distinct(numbers)) != 4, "repeated_id")
               .otherwise("ok"))

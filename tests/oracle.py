@@ -27,6 +27,8 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
+        if value.is_integer() and abs(value) < 2 ** 53:
+            return int(value)
         return float(f"{value:.9g}")
     if hasattr(value, "tolist"):
         value = value.tolist()
