@@ -56,14 +56,21 @@ class BatchTable:
         record.coalesce(1).write.mode("append").parquet(self.commit_path)
 
     def read(self, schema: str | None = None) -> DataFrame:
-        """All committed rows, with ``batch_id`` (string) and no attempt column."""
+        """All committed rows, with ``batch_id`` (string) and no attempt column.
+
+        ``schema`` (the data columns) lets an empty or not yet written table be
+        read; without it the schema is taken from the files.
+        """
         first = (self.commits().groupBy("batch_id")
                  .agg(F.min("attempt").alias("attempt")))
+        full = f"{schema}, batch_id STRING, attempt STRING" if schema else None
         if not self._exists(self.data_path):
-            empty = self.spark.createDataFrame([], schema or "x INT")
-            return empty.withColumn("batch_id", F.lit(None).cast("string"))
+            if full is None:
+                raise FileNotFoundError(self.data_path)
+            return self.spark.createDataFrame([], full).drop("attempt")
         reader = self.spark.read.option("basePath", self.data_path)
-        reader = reader.option("recursiveFileLookup", "false")
+        if full:
+            reader = reader.schema(full)
         data = reader.parquet(self.data_path).withColumn(
             "batch_id", F.col("batch_id").cast("string"))
-        return (data.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt"))
+        return data.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
