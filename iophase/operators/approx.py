@@ -24,7 +24,7 @@ def approx_quartiles(df: DataFrame, value: Column | str,
                      accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """One row: exact ``n`` and approximate ``q1, median, q3`` (nulls when empty)."""
     v = (F.col(value) if isinstance(value, str) else value).cast("long")
-    q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
+    q = F.percentile_approx(F.col("v"), [0.25, 0.5, 0.75], accuracy)
     return (df.select(v.alias("v")).where(F.col("v").isNotNull())
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),

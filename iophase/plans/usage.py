@@ -86,3 +86,15 @@ SELECT rank, pattern_id, pattern_name, total_us FROM ({PATTERN_SHARES_SQL}) WHER
 JOB_PHASE_EXPAND_SQL = """
 SELECT start_us, unnest(list_distinct(jobs)) AS job_id, duration_us
 FROM phases WHERE len(patterns) > 0"""
+
+
+def job_totals_table(spark: SparkSession, path: str):
+    """A job totals table at ``path`` that phase batches are merged into by job id."""
+    from iophase.sources.merge_table import MergeTable
+
+    return MergeTable(spark, path, "job_id", "total_us", "job_id BIGINT, total_us BIGINT")
+
+
+def merge_job_totals(table, batch_name: str, phases: DataFrame) -> bool:
+    """Merge one batch of phases into a job totals table; False if already merged."""
+    return table.merge(batch_name, usage.job_totals(phases))
