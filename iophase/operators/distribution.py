@@ -45,7 +45,9 @@ def value_counts(df: DataFrame, value: Column | str, by: Sequence[str] = ()) ->
 def _log_bucket(v: Column) -> Column:
     """Monotone bucket of a long: ~16 per doubling, mirrored for negatives."""
     mag = F.floor(F.log2(F.abs(v).cast("double") + F.lit(1.0)) * BUCKETS_PER_OCTAVE)
-    return F.when(v >= 0, mag).otherwise(-mag - 1).cast("int")
+    # Never null for a non-null v; saying so keeps the optimizer from adding a
+    # null filter to one branch, so every branch shares one scan and shuffle.
+    return F.coalesce(F.when(v >= 0, mag).otherwise(-mag - 1).cast("int"), F.lit(0))
 
 
 def _keys(by: Sequence[str]) -> list[str]:
@@ -93,7 +95,9 @@ def summarize_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     within = Window.partitionBy(*keys, "b").orderBy("v").rowsBetween(
         Window.unboundedPreceding, 0)
-    ranked = (counts.join(offsets, [*keys, "b"])
+    # Ungrouped, there is one offset row per bucket (about two thousand at most
+    # for 64-bit values), a size bound that makes the broadcast safe.
+    ranked = (counts.join(F.broadcast(offsets) if not by else offsets, [*keys, "b"])
               .withColumn("end", F.col("offset") + F.sum("c").over(within))
               .withColumn("start", F.col("end") - F.col("c")))
     pos = _positions(F.col("n"))
@@ -113,6 +117,8 @@ def summarize_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         a, b = F.col(f"{name}_a"), F.col(f"{name}_b")
         return F.when(a == b, a).otherwise(idiv(a + b, F.lit(2))).alias(name)
 
+    if not by:
+        chosen = F.broadcast(chosen)
     out = stats.join(chosen, keys).select(
         *keys, "n", "min_value", "max_value", "avg_value",
         mid("q1"), mid("median"), mid("q3"))
@@ -151,12 +157,17 @@ def histogram_counts(counts: DataFrame, by: Sequence[str] = (), bins: int = 10)
     """Histogram from a ``(by..., v, c)`` table; see :func:`histogram`."""
     keys = _keys(by)
     counts = _with_key(counts, by)
+    # ``when(c > 0, v)`` is just v, but it ties min and max to the counted rows:
+    # a plain min/max would let the optimizer skip the counting aggregate and
+    # read the input a second time for this branch.
+    present = F.when(F.col("c") > 0, F.col("v"))
     bounds = counts.groupBy(*keys).agg(
-        F.min("v").alias("lo_v"), F.max("v").alias("hi_v"), F.sum("c").alias("total"))
+        F.min(present).alias("lo_v"), F.max(present).alias("hi_v"), F.sum("c").alias("total"))
     width = F.col("hi_v") - F.col("lo_v")
     bin_of = F.when(width == 0, F.lit(0)).otherwise(
         F.least(idiv((F.col("v") - F.col("lo_v")) * bins, width), F.lit(bins - 1)))
-    filled = (counts.join(bounds, keys)
+    # Ungrouped, the bounds are one row, so broadcasting them is always safe.
+    filled = (counts.join(F.broadcast(bounds) if not by else bounds, keys)
               .groupBy(*keys, bin_of.cast("int").alias("bin"))
               .agg(F.sum("c").alias("n")))
     last = F.when(width == 0, F.lit(0)).otherwise(F.lit(bins - 1))
