@@ -11,8 +11,10 @@ n = 2 takes q1 = v[0] and q3 = v[1]. This matches neither ``percentile`` nor
 2. give each value an order-preserving logarithmic bucket, which spreads even a
    single huge group over many window partitions;
 3. total each bucket (a table of at most a few thousand rows per group) and
-   turn those totals into starting offsets;
-4. add a running count inside each (keys, bucket) window;
+   turn those totals into starting offsets, with the group's count, min, max
+   and mean computed over the same window;
+4. keep only the buckets holding a wanted position (at most six per group)
+   and add a running count inside each of them;
 5. pick every wanted position in one aggregate over the few rows holding them.
 
 No step gathers a group's values into one task or onto the driver.
@@ -86,42 +88,43 @@ def summarize_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     offsets = buckets.select(
         *keys, "b",
         (F.sum("bn").over(running) - F.col("bn")).alias("offset"),
-        F.sum("bn").over(by_group).alias("n"))
+        F.sum("bn").over(running).alias("offset_end"),
+        F.sum("bn").over(by_group).alias("n"),
+        F.min("bmin").over(by_group).alias("min_value"),
+        F.max("bmax").over(by_group).alias("max_value"),
+        (F.sum("bsum").over(by_group) / F.sum("bn").over(by_group)).alias("avg_value"))
+    pos = _positions(F.col("n"))
+
+    def holds(lo: str, hi: str, p: Column) -> Column:
+        return (F.col(lo) <= p) & (p < F.col(hi))
 
-    stats = buckets.groupBy(*keys).agg(
-        F.sum("bn").alias("n"), F.min("bmin").alias("min_value"),
-        F.max("bmax").alias("max_value"),
-        (F.sum("bsum") / F.sum("bn")).alias("avg_value"))
+    def any_hit(lo: str, hi: str) -> Column:
+        hit = F.lit(False)
+        for a, b in pos.values():
+            hit = hit | holds(lo, hi, a) | holds(lo, hi, b)
+        return hit
 
+    # Only the buckets holding a wanted position (at most six per group) are
+    # sorted; ungrouped, that is at most six rows, so the broadcast is safe.
+    wanted = offsets.where(any_hit("offset", "offset_end"))
     within = Window.partitionBy(*keys, "b").orderBy("v").rowsBetween(
         Window.unboundedPreceding, 0)
-    # Ungrouped, there is one offset row per bucket (about two thousand at most
-    # for 64-bit values), a size bound that makes the broadcast safe.
-    ranked = (counts.join(F.broadcast(offsets) if not by else offsets, [*keys, "b"])
+    ranked = (counts.join(F.broadcast(wanted) if not by else wanted, [*keys, "b"])
               .withColumn("end", F.col("offset") + F.sum("c").over(within))
               .withColumn("start", F.col("end") - F.col("c")))
-    pos = _positions(F.col("n"))
-
-    def holds(p: Column) -> Column:
-        return (F.col("start") <= p) & (p < F.col("end"))
-
-    hit = F.lit(False)
     picks = []
     for name, (a, b) in pos.items():
-        hit = hit | holds(a) | holds(b)
-        picks += [F.max(F.when(holds(a), F.col("v"))).alias(f"{name}_a"),
-                  F.max(F.when(holds(b), F.col("v"))).alias(f"{name}_b")]
-    chosen = ranked.where(hit).groupBy(*keys).agg(*picks)
+        picks += [F.max(F.when(holds("start", "end", a), F.col("v"))).alias(f"{name}_a"),
+                  F.max(F.when(holds("start", "end", b), F.col("v"))).alias(f"{name}_b")]
+    stats = [F.max(c).alias(c) for c in ("n", "min_value", "max_value", "avg_value")]
+    chosen = ranked.where(any_hit("start", "end")).groupBy(*keys).agg(*stats, *picks)
 
     def mid(name: str) -> Column:
         a, b = F.col(f"{name}_a"), F.col(f"{name}_b")
         return F.when(a == b, a).otherwise(idiv(a + b, F.lit(2))).alias(name)
 
-    if not by:
-        chosen = F.broadcast(chosen)
-    out = stats.join(chosen, keys).select(
-        *keys, "n", "min_value", "max_value", "avg_value",
-        mid("q1"), mid("median"), mid("q3"))
+    out = chosen.select(*keys, "n", "min_value", "max_value", "avg_value",
+                        mid("q1"), mid("median"), mid("q3"))
     return out.drop(_ONE) if not by else out
 
 
