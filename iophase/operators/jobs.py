@@ -12,19 +12,33 @@ from iophase.operators.ranking import top_k_per_group
 def job_activity(phases: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per job of some busy phase: phases, time, first start, last end, patterns, name.
 
-    The distinct-pattern count is taken from (job, pattern) pairs that are
-    de-duplicated map-side, so no job's pattern list is gathered into one row.
+    One scan: each (job, phase) row is expanded to its distinct pattern ids and
+    the phase's own figures are counted on its first pattern row only. Totals
+    are taken per (job, pattern) first, with a map-side combine, then per job,
+    where the number of (job, pattern) rows is the distinct-pattern count; no
+    job's pattern list is ever gathered into one row.
     """
     rows = per_job(busy(phases), "start_us", "duration_us", "patterns")
-    main = rows.groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("n_phases"),
-        F.sum("duration_us").alias("total_us"),
-        F.min("start_us").alias("first_start_us"),
-        F.max(F.col("start_us") + F.col("duration_us")).alias("last_end_us"))
-    pairs = rows.select("job_id", F.explode(F.array_distinct("patterns")).alias("p")).distinct()
-    seen = pairs.groupBy("job_id").agg(F.count(F.lit(1)).cast("int").alias("n_patterns"))
+    expanded = rows.select("job_id", "start_us", "duration_us",
+                           F.posexplode(F.array_distinct("patterns")).alias("pos", "pattern_id"))
+    first = F.col("pos") == 0
+
+    def on_first(c):
+        return F.when(first, c)
+
+    per_pair = expanded.groupBy("job_id", "pattern_id").agg(
+        F.count(on_first(F.lit(1))).alias("n_phases"),
+        F.sum(on_first(F.col("duration_us"))).alias("total_us"),
+        F.min(on_first(F.col("start_us"))).alias("first_start_us"),
+        F.max(on_first(F.col("start_us") + F.col("duration_us"))).alias("last_end_us"))
+    main = per_pair.groupBy("job_id").agg(
+        F.sum("n_phases").alias("n_phases"),
+        F.sum("total_us").alias("total_us"),
+        F.min("first_start_us").alias("first_start_us"),
+        F.max("last_end_us").alias("last_end_us"),
+        F.count(F.lit(1)).cast("int").alias("n_patterns"))
     names = jobs.select("job_id", "job_name").dropDuplicates(["job_id"])
-    return (main.join(seen, "job_id").join(names, "job_id", "left")
+    return (main.join(names, "job_id", "left")
             .select("job_id", "job_name", "n_phases", "total_us", "first_start_us",
                     "last_end_us", "n_patterns"))
 
