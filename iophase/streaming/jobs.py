@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -101,9 +102,15 @@ def start_line_ingest(lines: DataFrame, out_dir: str,
     quarantine = BatchTable(spark, f"{out_dir}/quarantine")
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        kept, rejected = split_lines(df)
-        phases.write(kept, batch_id)
-        quarantine.write(rejected, batch_id)
+        # Both outputs come from one read of the batch, kept (spilling to disk
+        # if needed) only while the two writes run.
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            kept, rejected = split_lines(df)
+            phases.write(kept, batch_id)
+            quarantine.write(rejected, batch_id)
+        finally:
+            df.unpersist()
 
     return _start(lines, out_dir, sink, "append", available_now)
 
@@ -122,19 +129,22 @@ def start_request_answers(requests: DataFrame, phases: DataFrame, out_dir: str,
                           available_now: bool = True) -> StreamingQuery:
     """Answer valid four-pattern requests as they are submitted.
 
-    Combination totals are computed once from the stored phases and written
-    beside the output; each micro-batch joins its requests to that table.
-    Requests repeated in the stream are dropped by id (streaming state).
+    Combination totals are computed once from the stored phases and committed
+    beside the output (a restart reuses them only once committed, so a run
+    stopped while writing them writes them again); each micro-batch joins its
+    requests to that table. Requests repeated in the stream are dropped by id
+    (streaming state).
     """
     spark = requests.sparkSession
-    totals_path = f"{out_dir}/combo_totals"
-    C.combo_totals(phases).write.mode("ignore").parquet(totals_path)
+    totals_table = BatchTable(spark, f"{out_dir}/combo_totals")
+    if totals_table.commits().isEmpty():
+        totals_table.write(C.combo_totals(phases), "totals")
     answers = BatchTable(spark, f"{out_dir}/answers")
     parsed = parse_requests(requests).where(F.col("status") == "ok").select(
         "request_id", "combo_key")
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        totals = spark.read.parquet(totals_path)
+        totals = totals_table.read("combo_key STRING, n_phases BIGINT, total_us BIGINT")
         got = (df.join(totals, "combo_key", "left")
                .select("request_id", "combo_key",
                        F.coalesce("n_phases", F.lit(0)).cast("long").alias("n_phases"),
