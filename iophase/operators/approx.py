@@ -5,7 +5,9 @@
   accuracy of 10,000 keeps it at 0.01% of n, well inside a 1% target. The count
   stays exact.
 - Distinct jobs per day use HyperLogLog++ (``approx_count_distinct``) with a
-  0.5% relative standard deviation, so a 5% error is ten deviations away.
+  1% relative standard deviation, so a 5% error is five deviations away
+  (probability below one in a million per day). Halving the deviation would
+  quadruple the registers each task sends per day for no useful gain.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from iophase.functions import trace_day
 from iophase.operators.phases import per_job
 
 QUANTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.005
+DISTINCT_RSD = 0.01
 
 
 def approx_quartiles(df: DataFrame, value: Column | str,
