@@ -96,6 +96,76 @@ def duration_by_pattern_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.summarize(phases, "duration_us", by=["npatterns"])
 
 
+# Measures read straight off each phase, for computing several distributions in
+# one pass: busy and idle durations, durations of phases with one pattern alone
+# (keyed by that pattern), and distinct patterns and jobs per busy phase.
+PHASE_MEASURES = ("busy_duration", "idle_duration", "solo_duration", "pattern_count",
+                  "job_count")
+
+
+def expected_measure_keys(patterns: DataFrame, measures=PHASE_MEASURES) -> DataFrame:
+    """``measure, key``: the rows a fused summary reports, present even when empty.
+
+    Key 0 for the unkeyed measures; every pattern of the dimension for
+    ``solo_duration``. At most a handful of rows plus the dimension.
+    """
+    spark = patterns.sparkSession
+    plain = [(m, 0) for m in measures if m != "solo_duration"]
+    out = spark.createDataFrame(plain, "measure STRING, key INT")
+    if "solo_duration" in measures:
+        out = out.unionByName(patterns.select(F.lit("solo_duration").alias("measure"),
+                                              F.col("pattern_id").cast("int").alias("key"))
+                              .distinct())
+    return out
+
+
+def phase_measures(phases: DataFrame, patterns: DataFrame,
+                   measures=PHASE_MEASURES) -> DataFrame:
+    """``measure, key, v``: one row per phase and requested measure that applies.
+
+    One scan serves every measure; solo durations are kept only for patterns of
+    the dimension.
+    """
+    ids = F.array_distinct("patterns")
+    busy_ = F.size("patterns") > 0
+    dur, zero = F.col("duration_us"), F.lit(0)
+    cases = {
+        "busy_duration": (busy_, zero, dur),
+        "idle_duration": (~busy_, zero, dur),
+        "solo_duration": (F.size(ids) == 1, ids[0], dur),
+        "pattern_count": (busy_, zero, F.size(ids)),
+        "job_count": (busy_, zero, id_count("jobs")),
+    }
+    entries = F.array(*[
+        F.when(cases[m][0], F.struct(F.lit(m).alias("measure"),
+                                     cases[m][1].cast("int").alias("key"),
+                                     cases[m][2].cast("long").alias("v")))
+        for m in measures])
+    rows = (phases.select(F.explode(entries).alias("e")).where(F.col("e").isNotNull())
+            .select("e.measure", "e.key", "e.v"))
+    return rows.join(expected_measure_keys(patterns, measures), ["measure", "key"], "left_semi")
+
+
+def phase_measure_summaries(phases: DataFrame, patterns: DataFrame,
+                            measures=PHASE_MEASURES) -> DataFrame:
+    """``measure, key, n, min_value, max_value, avg_value, q1, median, q3``.
+
+    Every expected (measure, key) has a row; one with no values has n = 0 and
+    nulls, like :func:`iophase.operators.distribution.summary_of_all`.
+    """
+    got = dist.summarize(phase_measures(phases, patterns, measures), "v", by=["measure", "key"])
+    return (expected_measure_keys(patterns, measures).join(got, ["measure", "key"], "left")
+            .select("measure", "key", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+                    *dist.SUMMARY_COLUMNS[1:]))
+
+
+def phase_measure_histograms(phases: DataFrame, patterns: DataFrame,
+                             measures=PHASE_MEASURES) -> DataFrame:
+    """``measure, key, bin, lo, hi, n, pct`` for every (measure, key) with values."""
+    return dist.histogram(phase_measures(phases, patterns, measures), "v",
+                          by=["measure", "key"], bins=BINS)
+
+
 # DuckDB statements of the same questions, used by the tests.
 _BUSY = "FROM phases WHERE len(patterns) > 0"
 _IDLE = "FROM phases WHERE len(patterns) = 0"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from iophase.plans import combinations, distributions as D, usage as U
 from iophase.session import run_folder
+from iophase.sources import tables
 
 ORDER = ["section", "item", "part", "pos"]
 
@@ -24,15 +25,17 @@ def _s(c: str | Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit("none"))
 
 
-def _lines(df: DataFrame, section: int, texts: list[Column], item: Column | None = None,
-           part: int = 0, pos: Column | None = None) -> DataFrame:
-    """One output line per text expression of each row, in the given order."""
+def _lines(df: DataFrame, section: int | Column, texts: list[Column],
+           item: Column | None = None, part: int = 0, pos: Column | None = None) -> DataFrame:
+    """One output line per non-null text expression of each row, in the given order."""
     item = item if item is not None else F.lit(0)
     base = pos if pos is not None else F.lit(0)
+    section = F.lit(section) if isinstance(section, int) else section
+    texts_col = F.filter(F.array(*texts), lambda t: t.isNotNull())
     return df.select(
-        F.lit(section).alias("section"), item.cast("long").alias("item"),
+        section.cast("int").alias("section"), item.cast("long").alias("item"),
         F.lit(part).alias("part"),
-        F.posexplode(F.array(*texts)).alias("k", "line"), base.cast("long").alias("base")
+        F.posexplode(texts_col).alias("k", "line"), base.cast("long").alias("base")
     ).select("section", "item", "part",
              (F.col("base") * 100 + F.col("k")).alias("pos"), "line")
 
@@ -42,25 +45,59 @@ def _title(spark: SparkSession, section: int, text: str) -> DataFrame:
                                  "section int, item long, part int, pos long, line string")
 
 
-def _summary(df: DataFrame, section: int, item: Column | None = None,
-             label: Column | None = None) -> DataFrame:
-    texts = ([label] if label is not None else []) + [
+def _summary_texts() -> list[Column]:
+    return [
         F.concat(F.lit("Count : "), _s("n")), F.concat(F.lit("Min : "), _s("min_value")),
         F.concat(F.lit("Max : "), _s("max_value")), F.concat(F.lit("Avg : "), _s("avg_value")),
         F.concat(F.lit("First quartile : "), _s("q1")),
         F.concat(F.lit("Median : "), _s("median")),
         F.concat(F.lit("Third quartile : "), _s("q3"))]
-    return _lines(df, section, texts, item=item, part=0)
 
 
-def _histogram(df: DataFrame, section: int, item: Column | None = None) -> DataFrame:
-    groups = ["pattern_id"] if "pattern_id" in df.columns else []
+def _summary(df: DataFrame, section: int, item: Column | None = None) -> DataFrame:
+    return _lines(df, section, _summary_texts(), item=item, part=0)
+
+
+def _bin_text(groups: list[str]) -> Column:
     last = F.col("bin") == F.max("bin").over(Window.partitionBy(*groups))
-    text = F.concat(F.lit("["), _s("lo"), F.lit(", "), _s("hi"),
+    return F.concat(F.lit("["), _s("lo"), F.lit(", "), _s("hi"),
                     F.when(last, F.lit("]")).otherwise(F.lit(")")),
                     F.lit(" : "), _s("n"), F.lit(" ("), _s("pct"), F.lit("%)"))
-    return _lines(df.withColumn("_t", text), section, [F.col("_t")], item=item, part=1,
-                  pos=F.col("bin"))
+
+
+def _histogram(df: DataFrame, section: int, item: Column | None = None) -> DataFrame:
+    return _lines(df.withColumn("_t", _bin_text([])), section, [F.col("_t")], item=item,
+                  part=1, pos=F.col("bin"))
+
+
+# Report section of each per-phase measure, and the measures each question shows.
+MEASURE_SECTIONS = {"busy_duration": 11, "idle_duration": 12, "solo_duration": 13,
+                    "pattern_count": 20, "job_count": 30}
+QUESTION_MEASURES = {"q1": ("busy_duration", "idle_duration", "solo_duration"),
+                     "q2": ("pattern_count",), "q3": ("job_count",)}
+
+
+def _measure_lines(spark: SparkSession, d: str, measures: list[str]) -> list[DataFrame]:
+    """Summary and histogram lines of several per-phase measures, from one scan.
+
+    Every measure is rendered from the same two fused results (no filter per
+    measure), so the plan reads the phases once and shares one shuffle.
+    """
+    phases, patterns = tables.phases(spark, d), tables.patterns(spark, d)
+    measure = F.col("measure")
+    section = F.lit(None)
+    for name, number in MEASURE_SECTIONS.items():
+        section = F.when(measure == name, number).otherwise(section)
+    solo = measure == "solo_duration"
+    item = F.when(solo, F.col("key")).otherwise(0)
+    label = F.when(solo, F.concat(F.lit("Pattern "), _s("key"), F.lit(" alone")))
+    summaries = D.phase_measure_summaries(phases, patterns, measures)
+    histograms = D.phase_measure_histograms(phases, patterns, measures)
+    return [
+        _lines(summaries, section, [label, *_summary_texts()], item=item, part=0),
+        _lines(histograms.withColumn("_t", _bin_text(["measure", "key"])), section,
+               [F.col("_t")], item=item, part=1, pos=F.col("bin")),
+    ]
 
 
 def _ranked(df: DataFrame, section: int, text: Column) -> DataFrame:
@@ -68,31 +105,17 @@ def _ranked(df: DataFrame, section: int, text: Column) -> DataFrame:
 
 
 def _q1(spark, d):
-    solo = F.col("pattern_id")
-    return [
-        _title(spark, 11, "Q1a duration of busy phases"),
-        _summary(D.busy_duration_summary(spark, d), 11),
-        _histogram(D.busy_duration_histogram(spark, d), 11),
-        _title(spark, 12, "Q1b duration of idle phases"),
-        _summary(D.idle_duration_summary(spark, d), 12),
-        _histogram(D.idle_duration_histogram(spark, d), 12),
-        _title(spark, 13, "Q1c duration of phases with one pattern alone"),
-        _summary(D.solo_pattern_duration_summary(spark, d), 13, item=solo,
-                 label=F.concat(F.lit("Pattern "), _s("pattern_id"), F.lit(" alone"))),
-        _histogram(D.solo_pattern_duration_histogram(spark, d), 13, item=solo),
-    ]
+    return [_title(spark, 11, "Q1a duration of busy phases"),
+            _title(spark, 12, "Q1b duration of idle phases"),
+            _title(spark, 13, "Q1c duration of phases with one pattern alone")]
 
 
 def _q2(spark, d):
-    return [_title(spark, 20, "Q2 distinct patterns per busy phase"),
-            _summary(D.pattern_count_summary(spark, d), 20),
-            _histogram(D.pattern_count_histogram(spark, d), 20)]
+    return [_title(spark, 20, "Q2 distinct patterns per busy phase")]
 
 
 def _q3(spark, d):
-    return [_title(spark, 30, "Q3 distinct jobs per busy phase"),
-            _summary(D.job_count_summary(spark, d), 30),
-            _histogram(D.job_count_histogram(spark, d), 30)]
+    return [_title(spark, 30, "Q3 distinct jobs per busy phase")]
 
 
 def _q4(spark, d):
@@ -141,7 +164,11 @@ QUESTIONS = (*SECTIONS, "q7")
 
 def report_lines(spark: SparkSession, data_dir: str,
                  questions: Iterable[str] = tuple(SECTIONS)) -> DataFrame:
+    questions = list(questions)
     parts = [df for q in questions for df in SECTIONS[q](spark, data_dir)]
+    measures = [m for q in questions for m in QUESTION_MEASURES.get(q, ())]
+    if measures:
+        parts += _measure_lines(spark, data_dir, measures)
     out = parts[0]
     for df in parts[1:]:
         out = out.unionByName(df)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from iophase.operators import distribution as dist
 from iophase.plans import distributions as D
+from iophase.operators.distribution import HISTOGRAM_COLUMNS, SUMMARY_COLUMNS
 from tests.oracle import assert_same
 
 CASES = [
@@ -100,3 +101,33 @@ def test_no_python_evaluation(spark, small_dir):
     plan = D.busy_duration_summary(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+FUSED = {
+    "busy_duration": (D.busy_duration_summary, D.busy_duration_histogram),
+    "idle_duration": (D.idle_duration_summary, D.idle_duration_histogram),
+    "solo_duration": (D.solo_pattern_duration_summary, D.solo_pattern_duration_histogram),
+    "pattern_count": (D.pattern_count_summary, D.pattern_count_histogram),
+    "job_count": (D.job_count_summary, D.job_count_histogram),
+}
+
+
+def _as_rows(df, cols):
+    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_fused_measures_match_single_queries(spark, small_dir, odd_dir, which):
+    from iophase.sources import tables
+    d = small_dir if which == "small" else odd_dir
+    phases, patterns = tables.phases(spark, d), tables.patterns(spark, d)
+    summaries = D.phase_measure_summaries(phases, patterns)
+    histograms = D.phase_measure_histograms(phases, patterns)
+    for measure, (summary, histogram) in FUSED.items():
+        keyed = measure == "solo_duration"
+        s_cols = (["pattern_id"] if keyed else []) + list(SUMMARY_COLUMNS)
+        h_cols = (["pattern_id"] if keyed else []) + list(HISTOGRAM_COLUMNS)
+        fs = summaries.where(F.col("measure") == measure).withColumnRenamed("key", "pattern_id")
+        fh = histograms.where(F.col("measure") == measure).withColumnRenamed("key", "pattern_id")
+        assert _as_rows(fs, s_cols) == _as_rows(summary(spark, d), s_cols), measure
+        assert _as_rows(fh, h_cols) == _as_rows(histogram(spark, d), h_cols), measure
