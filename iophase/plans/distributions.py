@@ -166,6 +166,19 @@ def phase_measure_histograms(phases: DataFrame, patterns: DataFrame,
                           by=["measure", "key"], bins=BINS)
 
 
+def phase_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summaries of every per-phase measure (busy and idle durations, solo
+    durations per pattern, patterns and jobs per busy phase) from one scan."""
+    return phase_measure_summaries(tables.phases(spark, data_dir),
+                                   tables.patterns(spark, data_dir))
+
+
+def phase_distribution_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-bin histograms of every per-phase measure from one scan."""
+    return phase_measure_histograms(tables.phases(spark, data_dir),
+                                    tables.patterns(spark, data_dir))
+
+
 # DuckDB statements of the same questions, used by the tests.
 _BUSY = "FROM phases WHERE len(patterns) > 0"
 _IDLE = "FROM phases WHERE len(patterns) = 0"
@@ -195,3 +208,26 @@ PATTERN_PRESENCE_DURATION_SUMMARY_SQL = summary_sql(
 DURATION_BY_PATTERN_COUNT_SQL = summary_sql(
     f"SELECT CAST(len(list_distinct(patterns)) AS INTEGER) AS npatterns, duration_us AS v {_BUSY}",
     key="npatterns")
+
+
+def _labelled(parts: dict[str, str], keyed: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{m}' AS measure, {'pattern_id' if m == keyed else '0'} AS key, * "
+        f"{'EXCLUDE (pattern_id) ' if m == keyed else ''}FROM ({sql})"
+        for m, sql in parts.items())
+
+
+PHASE_DISTRIBUTIONS_SQL = _labelled({
+    "busy_duration": BUSY_DURATION_SUMMARY_SQL,
+    "idle_duration": IDLE_DURATION_SUMMARY_SQL,
+    "solo_duration": SOLO_PATTERN_DURATION_SUMMARY_SQL,
+    "pattern_count": PATTERN_COUNT_SUMMARY_SQL,
+    "job_count": JOB_COUNT_SUMMARY_SQL,
+}, "solo_duration")
+PHASE_DISTRIBUTION_HISTOGRAMS_SQL = _labelled({
+    "busy_duration": BUSY_DURATION_HISTOGRAM_SQL,
+    "idle_duration": IDLE_DURATION_HISTOGRAM_SQL,
+    "solo_duration": SOLO_PATTERN_DURATION_HISTOGRAM_SQL,
+    "pattern_count": PATTERN_COUNT_HISTOGRAM_SQL,
+    "job_count": JOB_COUNT_HISTOGRAM_SQL,
+}, "solo_duration")
