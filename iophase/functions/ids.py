@@ -39,27 +39,3 @@ def combo_key(ids: Column | str) -> Column:
     ``[10, 2, 0, 1]`` gives ``'0p1p2p10'``.
     """
     return F.array_join(F.array_sort(_col(ids)).cast("array<string>"), "p")
-
-
-def subsets(ids: Column | str, k: int) -> Column:
-    """All k-element subsets of an ascending, distinct array, each ascending.
-
-    Built from nested ``transform`` over index ranges, so it runs inside the scan
-    task with no shuffle. Arrays shorter than k give an empty array.
-    """
-    arr = _col(ids)
-    n = F.size(arr)
-
-    def build(depth: int, prev: Column | None, chosen: list[Column]) -> Column:
-        start = F.lit(0) if prev is None else prev + 1
-        stop = n - (k - depth)
-        if depth == k - 1:
-            return F.transform(
-                F.sequence(start, stop),
-                lambda i: F.array(*[arr[c] for c in chosen], arr[i]))
-        return F.flatten(F.transform(
-            F.sequence(start, stop),
-            lambda i: build(depth + 1, i, chosen + [i])))
-
-    empty = F.array_except(F.array(arr), F.array(arr))
-    return F.when(n >= k, build(0, None, [])).otherwise(empty)

@@ -4,10 +4,9 @@
   (``percentile_approx``), whose rank error is at most 1/accuracy; the default
   accuracy of 10,000 keeps it at 0.01% of n, well inside a 1% target. The count
   stays exact.
-- Distinct jobs per day use HyperLogLog++ (``approx_count_distinct``) with a
-  1% relative standard deviation, so a 5% error is five deviations away
-  (probability below one in a million per day). Halving the deviation would
-  quadruple the registers each task sends per day for no useful gain.
+- Distinct jobs per day use HyperLogLog sketches with 2**14 registers. Small sets
+  are held as lists of hashes, so days with few jobs are counted exactly but for
+  rare collisions; on large days the relative standard deviation is about 0.8%.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from iophase.functions import trace_day
 from iophase.operators.phases import per_job
 
 QUANTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.01
+SKETCH_BITS = 14
 
 
 def approx_quartiles(df: DataFrame, value: Column | str,
@@ -33,8 +32,8 @@ def approx_quartiles(df: DataFrame, value: Column | str,
                     F.col("q")[2].alias("q3")))
 
 
-def approx_active_jobs_by_day(phases: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_active_jobs_by_day(phases: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """``day, n_jobs_approx``: estimated distinct jobs of the phases starting each day."""
     rows = per_job(phases.withColumn("day", trace_day("start_us")), "day")
     return rows.groupBy("day").agg(
-        F.approx_count_distinct("job_id", rsd).cast("long").alias("n_jobs_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("job_id", bits)).alias("n_jobs_approx"))

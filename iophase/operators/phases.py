@@ -20,11 +20,6 @@ def idle(phases: DataFrame) -> DataFrame:
     return phases.where(is_idle("patterns"))
 
 
-def with_end(phases: DataFrame) -> DataFrame:
-    """Replace the recorded end by ``start_us + duration_us``."""
-    return phases.withColumn("end_us", F.col("start_us") + F.col("duration_us"))
-
-
 def normalized(phases: DataFrame) -> DataFrame:
     """Each phase with derived end, ascending distinct lists and recounted sizes."""
     return phases.select(

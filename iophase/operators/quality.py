@@ -29,19 +29,13 @@ def dedup(phases: DataFrame) -> DataFrame:
 
 def quality_checks(phases: DataFrame, patterns: DataFrame) -> DataFrame:
     """``check, n_rows``: stored rows (copies counted) failing each check."""
-    known = patterns.select("pattern_id").distinct()
     ids = F.array_distinct("patterns")
-    # Copies collapse map-side into one row with a multiplicity. The ids of each
-    # distinct row meet the (broadcast) dimension and are folded back by the same
-    # keys, so the regrouping reuses the first shuffle's partitioning.
-    distinct_rows = (phases.select(*PHASE_COLUMNS).groupBy(*PHASE_COLUMNS)
-                     .agg(F.count(F.lit(1)).alias("copies")))
-    exploded = distinct_rows.select(*PHASE_COLUMNS, "copies",
-                                    F.explode_outer(ids).alias("pattern_id"))
-    flagged = (exploded.join(known.withColumn("is_known", F.lit(True)), "pattern_id", "left")
-               .groupBy(*PHASE_COLUMNS, "copies")
-               .agg(F.max(F.col("pattern_id").isNotNull() & F.col("is_known").isNull())
-                    .alias("has_unknown")))
+    # Copies collapse map-side into one row with a multiplicity. The dimension is one
+    # row holding all its ids, so every row is tested where it is.
+    known = patterns.agg(F.collect_set("pattern_id").alias("known"))
+    flagged = (phases.select(*PHASE_COLUMNS).groupBy(*PHASE_COLUMNS)
+               .agg(F.count(F.lit(1)).alias("copies")).crossJoin(F.broadcast(known)))
+    unknown = F.filter(F.array_except("patterns", "known"), lambda i: i.isNotNull())
     c = F.col
     sorted_ok = F.expr("""
         size(patterns) < 2 OR
@@ -56,7 +50,7 @@ def quality_checks(phases: DataFrame, patterns: DataFrame) -> DataFrame:
         "ndays_mismatch": c("ndays") != F.size("days"),
         "unordered_patterns": ~sorted_ok,
         "repeated_pattern": F.size(ids) != F.size("patterns"),
-        "unknown_pattern": c("has_unknown"),
+        "unknown_pattern": F.size(unknown) > 0,
         "zero_duration": c("duration_us") == 0,
         "negative_duration": c("duration_us") < 0,
         "busy_without_jobs": (F.size("patterns") > 0) & (F.size("jobs") == 0),

@@ -121,10 +121,11 @@ def expected_measure_keys(patterns: DataFrame, measures=PHASE_MEASURES) -> DataF
 
 def phase_measures(phases: DataFrame, patterns: DataFrame,
                    measures=PHASE_MEASURES) -> DataFrame:
-    """``measure, key, v``: one row per phase and requested measure that applies.
+    """``measure, key, v, c``: how often each value of each requested measure occurs.
 
-    One scan serves every measure; solo durations are kept only for patterns of
-    the dimension.
+    One scan serves every measure. Values are counted before anything else, first
+    within each task, so only distinct values are shuffled; solo durations are then
+    kept for patterns of the dimension alone.
     """
     ids = F.array_distinct("patterns")
     busy_ = F.size("patterns") > 0
@@ -143,7 +144,8 @@ def phase_measures(phases: DataFrame, patterns: DataFrame,
         for m in measures])
     rows = (phases.select(F.explode(entries).alias("e")).where(F.col("e").isNotNull())
             .select("e.measure", "e.key", "e.v"))
-    return rows.join(expected_measure_keys(patterns, measures), ["measure", "key"], "left_semi")
+    counts = dist.value_counts(rows, "v", ["measure", "key"])
+    return counts.join(expected_measure_keys(patterns, measures), ["measure", "key"], "left_semi")
 
 
 def phase_measure_summaries(phases: DataFrame, patterns: DataFrame,
@@ -153,7 +155,7 @@ def phase_measure_summaries(phases: DataFrame, patterns: DataFrame,
     Every expected (measure, key) has a row; one with no values has n = 0 and
     nulls, like :func:`iophase.operators.distribution.summary_of_all`.
     """
-    got = dist.summarize(phase_measures(phases, patterns, measures), "v", by=["measure", "key"])
+    got = dist.summarize_counts(phase_measures(phases, patterns, measures), ["measure", "key"])
     return (expected_measure_keys(patterns, measures).join(got, ["measure", "key"], "left")
             .select("measure", "key", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
                     *dist.SUMMARY_COLUMNS[1:]))
@@ -162,8 +164,8 @@ def phase_measure_summaries(phases: DataFrame, patterns: DataFrame,
 def phase_measure_histograms(phases: DataFrame, patterns: DataFrame,
                              measures=PHASE_MEASURES) -> DataFrame:
     """``measure, key, bin, lo, hi, n, pct`` for every (measure, key) with values."""
-    return dist.histogram(phase_measures(phases, patterns, measures), "v",
-                          by=["measure", "key"], bins=BINS)
+    return dist.histogram_counts(phase_measures(phases, patterns, measures),
+                                 ["measure", "key"], BINS)
 
 
 def phase_distributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -189,17 +189,19 @@ def report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def run_question(spark: SparkSession, question: str, data_dir: str, out_dir: str,
-                 ids: Iterable[int] | str = combinations.DEFAULT_IDS) -> str:
+                 ids: Iterable[int] | str = combinations.DEFAULT_IDS,
+                 index_path: str | None = None) -> str:
     """Run one named question (q1 to q7) and write its text output to ``out_dir``.
 
     q1 to q6 write a report; q7 writes the intervals of a four-pattern query as
-    ``[start,end]`` lines.
+    ``[start,end]`` lines, from the combination index at ``index_path`` if given.
     """
     question = question.lower()
     if question not in QUESTIONS:
         raise ValueError(f"unknown question {question!r}; expected one of {QUESTIONS}")
     if question == "q7":
-        combinations.intervals_export(spark, data_dir, ids, out_dir=out_dir)
+        combinations.intervals_export(spark, data_dir, ids, out_dir=out_dir,
+                                      index_path=index_path)
     else:
         write_report(report_lines(spark, data_dir, [question]), out_dir)
     return out_dir

@@ -1,5 +1,6 @@
 """Approximate answers stay within their stated bounds of the exact ones."""
 
+from iophase.operators.approx import approx_active_jobs_by_day
 from iophase.plans import approx, calendar, usage
 from tests.oracle import duck
 
@@ -34,6 +35,17 @@ def test_active_jobs_within_five_percent(spark, small_dir):
     assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 
 
+def test_days_with_few_jobs_are_counted_within_five_percent(spark):
+    day = 86_400_000_000
+    rows = spark.range(1, 401).selectExpr(
+        f"id * {day} as start_us", "array(0) as patterns",
+        "transform(sequence(1, id % 20 + 1), k -> xxhash64(id, k)) as jobs", "id % 20 + 1 as n")
+    want = {r.day: r.n for r in rows.selectExpr(f"start_us div {day} as day", "n").collect()}
+    got = {r.day: r.n_jobs_approx for r in approx_active_jobs_by_day(rows).collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[d] - n) <= 0.05 * n for d, n in want.items())
+
+
 def test_top_jobs_bounds(spark, small_dir):
     totals = {r.job_id: r.total_us for r in usage.job_totals(spark, small_dir).collect()}
     g = sum(totals.values())
