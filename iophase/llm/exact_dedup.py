@@ -64,7 +64,11 @@ def find_copies(docs: DataFrame, digest=None) -> DataFrame:
     files.write.parquet(f"{out_dir}/digests")
 
     session = spark.newSession()
+    partitions = "spark.sql.shuffle.partitions"
+    session.conf.set(partitions, spark.conf.get(partitions))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    # Each partition's store would otherwise reserve some megabytes before it has rows.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     stream = session.readStream.schema(files.schema).parquet(f"{out_dir}/digests")
     session.createDataFrame([], _KEEPERS).write.parquet(f"{out_dir}/keepers")
     remember_texts(stream, out_dir)
