@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 BLANK = "▁"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 CHUNK_CHARS = 1 << 20
 _NEVER = np.iinfo(np.int64).max
 _SLOT_BITS = 20
