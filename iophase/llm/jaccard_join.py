@@ -1,11 +1,12 @@
 """Similarity join of documents on word shingles, by parity sketches.
 
-A document's shingles are dealt to segments by hash, and each segment keeps the parity
-of 64 bits that its shingles flip. The number of differing bits of two such sketches is
-never above the number of shingles that only one document has. Within a band of set
-sizes that number is bounded for similar documents, so with more segments than that at
-least some are equal: they are the join's keys. Pairs found that way are verified on
-their full shingle sets.
+A document's sketch is a long string of bits in which each shingle flips one bit, so two
+sketches never differ in more bits than there are shingles that only one document has.
+Within a band of set sizes that number is bounded for similar documents. The sketch is cut
+into more segments than that, so some segments of similar documents are equal: they are the
+join's keys. Each document may leave out all but one of the segments that must be equal; it
+leaves out those that most documents share, such as segments that lie within a common
+passage. Pairs found that way are verified on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from iophase.llm.components import components
@@ -23,10 +24,8 @@ from iophase.llm.runs import NewKeys, SharedKeys
 from iophase.llm.tokens import chunks, mix, shingle_sets, texts_of
 from iophase.session import run_folder
 
-#: So many segments are equal, at least, in the sketches of two similar documents.
-MIN_SHARED = 2
 MEMBERS_PER_TASK = 1000
-_KEYS = "key bigint, value bigint, n int"
+_KEYS = "key bigint, value bigint, n int, spare int"
 _SEED = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -39,45 +38,49 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(shingles * _SEED).sum(dtype=np.uint64).astype(np.int64))
 
 
-def _segments(size: int, percent: int) -> list[tuple[int, int, int]]:
-    """Band, segments and spare segments for the two bands a set of ``size`` belongs to.
+def _bands(size: int, percent: int) -> Iterator[tuple[int, int]]:
+    """The size bands that a set of ``size`` is compared in, and the segments that may differ.
 
-    Band t holds the sizes from r**t to r**(t+1), with r = 100 / percent, and the larger
-    partners of those sets, which lie in the next band.
+    Band t holds the sizes from r**(2t) to r**(2t+2), with r = 100 / percent, and the larger
+    partners of those sets. Bands in which only equal sets are similar are left out.
     """
-    ratio = math.log(100 / percent)
-    own = math.floor(math.log(size) / ratio + 1e-9)
-    out = []
-    for band in (own, own - 1):
-        widest = math.exp(ratio * (band + 1)) + 1e-6
-        apart = math.floor((100 / percent - 1) * widest + 1e-6)
-        spare = 2 + apart // 12 if apart > 4 else 0
-        out.append((band, apart + spare + MIN_SHARED, spare))
-    return out
-
-
-def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Join keys: the segments of the parity sketch for each size band.
-
-    Segments with fewer than two shingles say little and are shared by many documents. As
-    long as a document has no more of them than there are spare segments, a similar
-    document still shares another one, so they are left out.
+    ratio = 2 * math.log(100 / percent)
+    for band in sorted({math.floor(math.log(n) / ratio) for n in (size, size * percent / 100)}):
+        apart = math.floor((100 / percent - 1) * math.exp(ratio * (band + 1)) + 1e-6)
+        if apart:
+            yield band, apart
+
+
+def sketch_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Join keys, the segments of the parity sketch, and how many of them can be spared.
+
+    The bits of a segment are named by the XOR of the hashes of those that are set. Of
+    ``alike`` segments that must be equal, all but one can be spared: first those without a
+    shingle, then any others, as long as all documents spare them in the same order. The
+    second array holds twice the number left to spare, plus a bit that tells the bands of a
+    document apart.
     """
-    keys = []
-    for band, count, spare in _segments(len(shingles), percent):
-        segment = ((shingles >> np.uint64(32)) % np.uint64(count)).astype(np.int64)
-        flips = np.bincount(segment * 64 + (shingles & np.uint64(63)).astype(np.int64),
-                            minlength=count * 64) & 1
-        parity = np.packbits(flips.astype(np.uint8)).view(np.uint64)
-        weak = np.bincount(segment, minlength=count) < 2
+    bits = mix(shingles * _SEED)
+    keys, spares = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for band, apart in _bands(len(shingles), percent):
+        alike = 4 + apart // 3
+        count = apart + alike
         names = mix(np.arange(count, dtype=np.uint64) + np.uint64((band + 2) << 32))
-        found = mix(parity ^ names)
-        keys.append(found[~weak] if weak.sum() <= spare else found)
-    return np.concatenate(keys)
+        # Shingles are sorted, so those of one segment lie side by side.
+        segment = (((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(segment, prepend=-1))
+        held = segment[starts]
+        found = mix(np.bitwise_xor.reduceat(bits, starts) ^ names[held])
+        spare = alike - 1 - (count - len(held))
+        if spare < 0:
+            found = np.append(found, mix(np.delete(names, held)[alike - 1:]))
+        keys.append(found)
+        spares.append(np.full(len(found), 2 * max(spare, 0) + band % 2))
+    return np.concatenate(keys), np.concatenate(spares)
 
 
 def _keys(words: int, percent: int):
-    """Rows (segment, set, -size), and (set, doc_id, size) once per document."""
+    """Rows (segment, set, -size, spare), and (set, doc_id, size, 0) once per document."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
         for batch in batches:
@@ -86,21 +89,22 @@ def _keys(words: int, percent: int):
                 parts = []
                 for shingles in shingle_sets(texts, words):
                     name, size = set_id(shingles), len(shingles)
-                    parts.append(([name], [ids[at]], [size]))
+                    parts.append(([name], [ids[at]], [size], [0]))
                     at += 1
                     if size and name not in sent:
-                        found = sketch_keys(shingles, percent).view(np.int64)
-                        parts.append((found, np.full(len(found), name),
-                                      np.full(len(found), -size)))
+                        found, spare = sketch_keys(shingles, percent)
+                        parts.append((found.view(np.int64), np.full(len(found), name),
+                                      np.full(len(found), -size), spare))
                         if len(sent) < 1_000_000:
                             sent.add(name)
                 yield _rows(*map(np.concatenate, zip(*parts, strict=True)))
     return emit
 
 
-def _rows(key: np.ndarray, value: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+def _rows(key: np.ndarray, value: np.ndarray, n: np.ndarray, spare: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(key, pa.int64()), pa.array(value, pa.int64()),
-                            pa.array(n, pa.int32())], ["key", "value", "n"])
+                            pa.array(n, pa.int32()), pa.array(spare, pa.int32())],
+                           ["key", "value", "n", "spare"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +114,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     new, shared = NewKeys(2), SharedKeys(1)
     for batch in batches:
-        rows = np.array([batch.column(c).to_numpy() for c in ("key", "value", "n")], np.int64)
+        rows = np.array([batch.column(c).to_numpy() for c in batch.schema.names], np.int64)
         yield _rows(*rows[:, rows[2] >= 0])
         yield _rows(*shared(new(rows[:, rows[2] < 0])))
 
@@ -158,6 +162,14 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
             .mapInArrow(_verify(words, percent), "a bigint, b bigint"))
 
 
+def telling(shared: DataFrame) -> DataFrame:
+    """``shared`` segments without those that each set can spare, the most crowded first."""
+    crowds = shared.groupBy("key").agg(F.count("*").alias("crowd"))
+    order = Window.partitionBy("set", "spare").orderBy(F.desc("crowd"), "key")
+    return (shared.join(crowds, "key").withColumn("_place", F.row_number().over(order))
+            .where(F.col("_place") > F.floor(F.col("spare") / 2)).select("key", "set", "n"))
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more.
 
@@ -183,14 +195,17 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     found = spark.read.schema(_KEYS).parquet(f"{folder}/found")
     members = found.where("n >= 0").select(F.col("key").alias("set"),
                                            F.col("value").alias("doc_id"), "n")
-    shared = found.where("n < 0").select("key", F.col("value").alias("set"), (-F.col("n")).alias("n"))
+    shared = telling(found.where("n < 0").select(
+        "key", F.col("value").alias("set"), (-F.col("n")).alias("n"), "spare"))
+    shared.write.parquet(f"{folder}/shared")
+    shared = spark.read.schema(shared.schema).parquet(f"{folder}/shared")
     near = shared.select("set").distinct()
     first = members.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(near, "set")
     texts = rows.join(first, "doc_id").select("set", "text")
 
     pivots = shared.groupBy("key").agg(F.min("set").alias("pivot"))
     tried = (shared.join(pivots, "key").where("set != pivot").groupBy("set", "pivot").count()
-             .where(F.col("count") >= MIN_SHARED).groupBy("set").agg(F.max_by("pivot", "count").alias("pivot")))
+             .groupBy("set").agg(F.max_by("pivot", "count").alias("pivot")))
     verified(tried, texts, words, percent).write.parquet(f"{folder}/links/round=0")
     links = spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links/round=0")
     groups = components(links)
@@ -203,8 +218,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     pairs = (apart.alias("x").join(apart.alias("y"), "key")
              .where("x.component < y.component")
              .where(F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
-             .groupBy(F.col("x.set").alias("pivot"), F.col("y.set").alias("set")).count()
-             .where(F.col("count") >= MIN_SHARED).drop("count"))
+             .select(F.col("x.set").alias("pivot"), F.col("y.set").alias("set")).distinct())
     verified(pairs, texts, words, percent).write.parquet(f"{folder}/links/round=1")
     links = spark.read.schema("a bigint, b bigint").parquet(
         f"{folder}/links/round=0", f"{folder}/links/round=1")
