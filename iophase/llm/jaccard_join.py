@@ -25,6 +25,9 @@ from iophase.llm.tokens import chunks, mix, shingle_sets, texts_of
 from iophase.session import run_folder
 
 MEMBERS_PER_TASK = 1000
+#: Segments beyond those that may differ, as a share of these. More of them cost more rows
+#: and leave fewer documents that share a segment without being similar.
+MORE_SEGMENTS = 1 / 3
 _KEYS = "key bigint, value bigint, n int, spare int"
 _SEED = np.uint64(0xD6E8FEB86659FD93)
 
@@ -63,8 +66,8 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndar
     bits = mix(shingles * _SEED)
     keys, spares = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for band, apart in _bands(len(shingles), percent):
-        alike = 4 + apart // 3
-        count = apart + alike
+        count = apart + 4 + int(apart * MORE_SEGMENTS)
+        alike = count - min(apart, math.floor((100 / percent - 1) * len(shingles) + 1e-6))
         names = mix(np.arange(count, dtype=np.uint64) + np.uint64((band + 2) << 32))
         # Shingles are sorted, so those of one segment lie side by side.
         segment = (((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)).astype(np.int64)
@@ -163,11 +166,17 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
 
 
 def telling(shared: DataFrame) -> DataFrame:
-    """``shared`` segments without those that each set can spare, the most crowded first."""
+    """``shared`` segments without those that each set can spare, the most crowded first.
+
+    Adds ``weight``, which is largest for sets in the middle of a large group of near copies.
+    """
     crowds = shared.groupBy("key").agg(F.count("*").alias("crowd"))
-    order = Window.partitionBy("set", "spare").orderBy(F.desc("crowd"), "key")
-    return (shared.join(crowds, "key").withColumn("_place", F.row_number().over(order))
-            .where(F.col("_place") > F.floor(F.col("spare") / 2)).select("key", "set", "n"))
+    own = Window.partitionBy("set", "spare")
+    return (shared.join(crowds, "key")
+            .withColumn("_place", F.row_number().over(own.orderBy(F.desc("crowd"), "key")))
+            .withColumn("weight", F.sum("crowd").over(own))
+            .where(F.col("_place") > F.floor(F.col("spare") / 2))
+            .select("key", "set", "n", "weight"))
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -180,7 +189,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     nothing. Null ids count as the least. Repeated rows are returned as often as given,
     other columns not at all.
 
-    Documents with equal sets are one node. Each node is first compared with the least
+    Documents with equal sets are one node. Each node is first compared with the central
     node it shares most segments with; only nodes of one segment that are not connected
     by then are compared among each other. No pair within a connected group is listed.
     """
@@ -203,7 +212,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     first = members.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(near, "set")
     texts = rows.join(first, "doc_id").select("set", "text")
 
-    pivots = shared.groupBy("key").agg(F.min("set").alias("pivot"))
+    pivots = shared.groupBy("key").agg(
+        F.max(F.struct("weight", "set"))["set"].alias("pivot"))
     tried = (shared.join(pivots, "key").where("set != pivot").groupBy("set", "pivot").count()
              .groupBy("set").agg(F.max_by("pivot", "count").alias("pivot")))
     verified(tried, texts, words, percent).write.parquet(f"{folder}/links/round=0")
