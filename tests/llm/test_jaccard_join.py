@@ -1,8 +1,10 @@
 import random
 from itertools import combinations
 
+import numpy as np
+
 from iophase.llm.components import components
-from iophase.llm.jaccard_join import similar_groups
+from iophase.llm.jaccard_join import similar, similar_groups, sketch_keys
 
 
 def brute_force(rows, words, percent):
@@ -52,6 +54,32 @@ def test_groups_equal_brute_force(spark):
         assert got == brute_force(rows, words, percent)
 
 
+def test_similar_sets_share_a_key_they_do_not_spare():
+    """Whatever the order in which segments are spared, as long as it is the same for all."""
+    rng = np.random.default_rng(3)
+
+    def left(shingles, percent, order):
+        keys, spare = sketch_keys(np.sort(shingles), percent)
+        kept = set()
+        for s in np.unique(spare):
+            own = keys[spare == s]
+            kept |= set(own[np.argsort(own * order)][s // 2:].tolist())
+        return kept
+
+    tried = 0
+    for percent in (50, 80, 85):
+        for size in (3, 5, 7, 8, 12, 20, 47, 100, 300):
+            for _ in range(60):
+                both = rng.integers(0, 2**63, size, np.uint64)
+                a, b = (np.append(both, rng.integers(0, 2**63, rng.integers(0, size // 5 + 2), np.uint64))
+                        for _ in range(2))
+                if len(a) + len(b) > 2 * size and similar(size, len(a), len(b), percent):
+                    order = rng.integers(0, 2**63, dtype=np.uint64) | np.uint64(1)
+                    assert left(a, percent, order) & left(b, percent, order)
+                    tried += 1
+    assert tried > 300
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = similar_groups(odd_docs).collect()
     assert len(got) == 13
