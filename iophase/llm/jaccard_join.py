@@ -6,17 +6,20 @@ Within a band of set sizes that number is bounded for similar documents. The ske
 into more segments than that, so some segments of similar documents are equal: they are the
 join's keys. Each document may leave out all but one of the segments that must be equal; it
 leaves out those that most documents share, such as segments that lie within a common
-passage. Pairs found that way are verified on their full shingle sets.
+passage. Of pairs found that way, those whose whole sketches differ in too many bits are left
+out within the join. The others are verified on their full shingle sets.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from iophase.llm.components import components
@@ -28,7 +31,11 @@ MEMBERS_PER_TASK = 1000
 #: Segments beyond those that may differ, as a share of these. More of them cost more rows
 #: and leave fewer documents that share a segment without being similar.
 MORE_SEGMENTS = 1 / 3
+#: 64-bit words of the sketch that whole pairs are compared by. It tells sets of up to about
+#: 2,000 shingles apart; larger ones are more often left to the comparison of full sets.
+SKETCH_WORDS = 32
 _KEYS = "key bigint, value bigint, n int, spare int"
+_BITS = [f"bits{i}" for i in range(SKETCH_WORDS)]
 _SEED = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -82,6 +89,32 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndar
     return np.concatenate(keys), np.concatenate(spares)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """``SKETCH_WORDS`` integers in whose bits each shingle flips one."""
+    size = 64 * SKETCH_WORDS
+    flips = np.bincount((mix(shingles ^ _SEED) % np.uint64(size)).astype(np.int64), minlength=size)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
+
+
+def _sketches(words: int):
+    """Rows (set, bits0, bits1, ...) from rows (set, text)."""
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [parity_sketch(shingles) for texts in chunks(texts_of(batch))
+                     for shingles in shingle_sets(texts, words)]
+            bits = np.array(found, np.int64).reshape(-1, SKETCH_WORDS)
+            yield pa.record_batch([batch.column("set"), *map(pa.array, bits.T.copy())],
+                                  ["set", *_BITS])
+    return emit
+
+
+def may_be_similar(percent: int) -> Column:
+    """Whether rows ``x`` and ``y`` have sizes and sketches that similar sets can have."""
+    apart = reduce(add, (F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in _BITS))
+    return ((F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
+            & (apart * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)))
+
+
 def _keys(words: int, percent: int):
     """Rows (segment, set, -size, spare), and (set, doc_id, size, 0) once per document."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,10 +257,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
               .select("key", "set", "n", F.coalesce("component", "set").alias("component")))
     split = (placed.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b"))
              .where("_a != _b").select("key"))
-    apart = placed.join(split, "key")
-    pairs = (apart.alias("x").join(apart.alias("y"), "key")
-             .where("x.component < y.component")
-             .where(F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
+    placed.join(split, "key").write.parquet(f"{folder}/undecided")
+    undecided = spark.read.schema(placed.schema).parquet(f"{folder}/undecided")
+    sketches = (texts.join(undecided.select("set").distinct(), "set")
+                .mapInArrow(_sketches(words), ", ".join(f"{c} bigint" for c in ["set", *_BITS])))
+    undecided.join(sketches, "set").write.parquet(f"{folder}/sketched")
+    sketched = spark.read.parquet(f"{folder}/sketched")
+    pairs = (sketched.alias("x").join(sketched.alias("y"), "key")
+             .where("x.component < y.component").where(may_be_similar(percent))
              .select(F.col("x.set").alias("pivot"), F.col("y.set").alias("set")).distinct())
     verified(pairs, texts, words, percent).write.parquet(f"{folder}/links/round=1")
     links = spark.read.schema("a bigint, b bigint").parquet(

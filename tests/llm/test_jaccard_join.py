@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 
 from iophase.llm.components import components
-from iophase.llm.jaccard_join import similar, similar_groups, sketch_keys
+from iophase.llm.jaccard_join import parity_sketch, similar, similar_groups, sketch_keys
 
 
 def brute_force(rows, words, percent):
@@ -80,6 +80,18 @@ def test_similar_sets_share_a_key_they_do_not_spare():
     assert tried > 300
 
 
+def test_sketches_never_differ_in_more_bits_than_sets_differ():
+    rng = np.random.default_rng(4)
+    for size in (0, 1, 30, 300, 5000):
+        both = rng.integers(0, 2**63, size, np.uint64)
+        for more in (0, 1, 20, 400):
+            other = np.append(both, rng.integers(0, 2**63, more, np.uint64))
+            bits = parity_sketch(both) ^ parity_sketch(other)
+            apart = int(np.bitwise_count(bits.view(np.uint64)).sum())
+            assert apart <= more and apart % 2 == more % 2
+            assert apart > 0.7 * more - 1
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = similar_groups(odd_docs).collect()
     assert len(got) == 13
