@@ -1,6 +1,7 @@
 """Command line: ``python -m iophase.cli <command> --data DIR --out DIR``.
 
 Commands: ``q1`` to ``q7`` (one question, as a report or interval lines),
+``q1a`` to ``q1c`` (busy, idle and solo durations alone),
 ``report`` (all reports in one file), ``ingest`` (raw lines to the phase table
 and a quarantine) and ``index`` (build the combination index). ``ingest --text``
 reads ``;``-separated trace files; ``q7 --index`` reads a stored index.
@@ -18,7 +19,7 @@ from iophase.sources.text import read_trace_lines
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="iophase")
-    parser.add_argument("command", choices=[*report.QUESTIONS, "report", "ingest", "index"])
+    parser.add_argument("command", choices=[*report.COMMANDS, "report", "ingest", "index"])
     parser.add_argument("--data", help="folder holding <table>.parquet")
     parser.add_argument("--out", required=True, help="output folder (must not exist)")
     parser.add_argument("--ids", default="3,0,2,1", help="four pattern ids for q7")
@@ -30,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     if not (args.data or other):
         parser.error("--data is required")
     spark = build_session(args.master)
-    if args.command in report.QUESTIONS:
+    if args.command in report.COMMANDS:
         report.run_question(spark, args.command, args.data, args.out, args.ids, args.index)
     elif args.command == "report":
         report.report_export(spark, args.data, args.out)

@@ -74,6 +74,8 @@ def _histogram(df: DataFrame, section: int, item: Column | None = None) -> DataF
 MEASURE_SECTIONS = {"busy_duration": 11, "idle_duration": 12, "solo_duration": 13,
                     "pattern_count": 20, "job_count": 30}
 QUESTION_MEASURES = {"q1": ("busy_duration", "idle_duration", "solo_duration"),
+                     "q1a": ("busy_duration",), "q1b": ("idle_duration",),
+                     "q1c": ("solo_duration",),
                      "q2": ("pattern_count",), "q3": ("job_count",)}
 
 
@@ -104,10 +106,20 @@ def _ranked(df: DataFrame, section: int, text: Column) -> DataFrame:
     return _lines(df, section, [text], pos=F.col("rank"))
 
 
+def _q1a(spark, d):
+    return [_title(spark, 11, "Q1a duration of busy phases")]
+
+
+def _q1b(spark, d):
+    return [_title(spark, 12, "Q1b duration of idle phases")]
+
+
+def _q1c(spark, d):
+    return [_title(spark, 13, "Q1c duration of phases with one pattern alone")]
+
+
 def _q1(spark, d):
-    return [_title(spark, 11, "Q1a duration of busy phases"),
-            _title(spark, 12, "Q1b duration of idle phases"),
-            _title(spark, 13, "Q1c duration of phases with one pattern alone")]
+    return [*_q1a(spark, d), *_q1b(spark, d), *_q1c(spark, d)]
 
 
 def _q2(spark, d):
@@ -160,12 +172,15 @@ SECTIONS: dict[str, Callable[[SparkSession, str], list[DataFrame]]] = {
     "q1": _q1, "q2": _q2, "q3": _q3, "q4": _q4, "q5": _q5, "q6": _q6,
 }
 QUESTIONS = (*SECTIONS, "q7")
+#: Parts of the first question that can be asked alone.
+PARTS = {"q1a": _q1a, "q1b": _q1b, "q1c": _q1c}
+COMMANDS = (*PARTS, *QUESTIONS)
 
 
 def report_lines(spark: SparkSession, data_dir: str,
                  questions: Iterable[str] = tuple(SECTIONS)) -> DataFrame:
     questions = list(questions)
-    parts = [df for q in questions for df in SECTIONS[q](spark, data_dir)]
+    parts = [df for q in questions for df in (SECTIONS | PARTS)[q](spark, data_dir)]
     measures = [m for q in questions for m in QUESTION_MEASURES.get(q, ())]
     if measures:
         parts += _measure_lines(spark, data_dir, measures)
@@ -191,14 +206,14 @@ def report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def run_question(spark: SparkSession, question: str, data_dir: str, out_dir: str,
                  ids: Iterable[int] | str = combinations.DEFAULT_IDS,
                  index_path: str | None = None) -> str:
-    """Run one named question (q1 to q7) and write its text output to ``out_dir``.
+    """Run one named question (q1 to q7, q1a to q1c) and write its text to ``out_dir``.
 
-    q1 to q6 write a report; q7 writes the intervals of a four-pattern query as
+    All but q7 write a report; q7 writes the intervals of a four-pattern query as
     ``[start,end]`` lines, from the combination index at ``index_path`` if given.
     """
     question = question.lower()
-    if question not in QUESTIONS:
-        raise ValueError(f"unknown question {question!r}; expected one of {QUESTIONS}")
+    if question not in COMMANDS:
+        raise ValueError(f"unknown question {question!r}; expected one of {COMMANDS}")
     if question == "q7":
         combinations.intervals_export(spark, data_dir, ids, out_dir=out_dir,
                                       index_path=index_path)

@@ -55,6 +55,17 @@ class BatchTable:
                                   F.col(items.columns[0]).cast("string").alias("item"))
         record.coalesce(1).write.mode("append").parquet(self.commit_path)
 
+    def read_last(self, schema: str) -> DataFrame:
+        """Rows of the last committed batch alone, for batches that are whole snapshots.
+
+        Batches must be numbered. No file of an earlier batch is read.
+        """
+        last = self.commits().orderBy(F.col("batch_id").cast("long").desc(), "attempt").first()
+        if last is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(
+            f"{self.data_path}/batch_id={last.batch_id}/attempt={last.attempt}")
+
     def read(self, schema: str | None = None) -> DataFrame:
         """All committed rows, with ``batch_id`` (string) and no attempt column.
 

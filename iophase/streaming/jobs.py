@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,29 +39,22 @@ def _start(df: DataFrame, out_dir: str, sink, mode: str, available_now: bool) ->
     return writer.start()
 
 
-def _latest(table: BatchTable, keys: list[str], schema: str) -> DataFrame:
-    """Rows of an update-mode changelog: the last version of each key."""
-    rows = table.read(schema).withColumn("_b", F.col("batch_id").cast("long"))
-    value_cols = [c for c in rows.columns if c not in (*keys, "batch_id", "_b")]
-    last = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*value_cols), "_b").alias("_v"))
-    return last.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
-
-
 # Per-pattern active time ---------------------------------------------------
 
 def start_pattern_totals(phases: DataFrame, out_dir: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Keep per-pattern total time up to date as phases arrive."""
+    """Keep per-pattern total time up to date as phases arrive.
+
+    Each batch stores all totals, one row per pattern, so readers need the last one only.
+    """
     totals = (per_pattern(phases, "duration_us").groupBy("pattern_id")
               .agg(F.sum("duration_us").alias("total_us")))
     table = BatchTable(phases.sparkSession, f"{out_dir}/totals")
-    return _start(totals, out_dir, lambda df, bid: table.write(df, bid), "update", available_now)
+    return _start(totals, out_dir, lambda df, bid: table.write(df, bid), "complete", available_now)
 
 
 def read_pattern_totals(spark: SparkSession, out_dir: str, patterns: DataFrame) -> DataFrame:
-    totals = _latest(BatchTable(spark, f"{out_dir}/totals"), ["pattern_id"],
-                     "pattern_id INT, total_us BIGINT")
+    totals = BatchTable(spark, f"{out_dir}/totals").read_last("pattern_id INT, total_us BIGINT")
     out = patterns.select("pattern_id", "pattern_name").join(totals, "pattern_id", "left")
     return with_units(out).select("pattern_id", "pattern_name", "total_us",
                                   "total_hours", "total_days")
@@ -72,7 +64,10 @@ def read_pattern_totals(spark: SparkSession, out_dir: str, patterns: DataFrame)
 
 def start_busy_idle_by_day(phases: DataFrame, out_dir: str,
                            available_now: bool = True) -> StreamingQuery:
-    """One-day tumbling windows of start time, updated as phases arrive."""
+    """One-day tumbling windows of start time, updated as phases arrive.
+
+    Each batch stores all days, so readers need the last one only.
+    """
     b = is_busy("patterns")
     window = F.window(F.timestamp_micros("start_us"), "1 day")
     rolled = (phases.select(window.alias("w"), b.alias("b"), "duration_us")
@@ -84,12 +79,12 @@ def start_busy_idle_by_day(phases: DataFrame, out_dir: str,
               .select(idiv(F.unix_micros(F.col("w.start")), F.lit(MICROS_PER_DAY))
                       .cast("int").alias("day"), "n_busy", "busy_us", "n_idle", "idle_us"))
     table = BatchTable(phases.sparkSession, f"{out_dir}/days")
-    return _start(rolled, out_dir, lambda df, bid: table.write(df, bid), "update", available_now)
+    return _start(rolled, out_dir, lambda df, bid: table.write(df, bid), "complete", available_now)
 
 
 def read_busy_idle_by_day(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _latest(BatchTable(spark, f"{out_dir}/days"), ["day"],
-                   "day INT, n_busy BIGINT, busy_us BIGINT, n_idle BIGINT, idle_us BIGINT")
+    return BatchTable(spark, f"{out_dir}/days").read_last(
+        "day INT, n_busy BIGINT, busy_us BIGINT, n_idle BIGINT, idle_us BIGINT")
 
 
 # Raw line ingest ----------------------------------------------------------------
@@ -102,15 +97,10 @@ def start_line_ingest(lines: DataFrame, out_dir: str,
     quarantine = BatchTable(spark, f"{out_dir}/quarantine")
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        # Both outputs come from one read of the batch, kept (spilling to disk
-        # if needed) only while the two writes run.
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            kept, rejected = split_lines(df)
-            phases.write(kept, batch_id)
-            quarantine.write(rejected, batch_id)
-        finally:
-            df.unpersist()
+        # Each output reads the batch's files, so no executor has to keep the batch.
+        kept, rejected = split_lines(df)
+        phases.write(kept, batch_id)
+        quarantine.write(rejected, batch_id)
 
     return _start(lines, out_dir, sink, "append", available_now)
 

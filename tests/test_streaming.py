@@ -4,6 +4,7 @@ import pytest
 
 from iophase.plans import calendar, combinations, usage
 from iophase.sources import ingest
+from iophase.sources.batches import BatchTable
 from iophase.streaming import jobs as S
 from tests.oracle import rows
 
@@ -34,6 +35,8 @@ def test_pattern_totals_stream_restart(spark, small_dir, scratch):
     S.start_pattern_totals(S.read_stream(spark, src, "phases", 1), out).awaitTermination()
     S.start_pattern_totals(S.read_stream(spark, src, "phases", 1), out).awaitTermination()
     _same(S.read_pattern_totals(spark, out, patterns), usage.pattern_totals(spark, small_dir))
+    last = BatchTable(spark, f"{out}/totals").read_last("pattern_id INT, total_us BIGINT")
+    assert last.inputFiles() and all("batch_id=3/" in f for f in last.inputFiles())
 
 
 def test_busy_idle_stream_in_two_runs(spark, small_dir, scratch):
