@@ -1,30 +1,25 @@
-"""A byte model that mixes hashed-context bit predictors with gated weights.
+"""A byte model that mixes bit predictors of several context lengths with gated weights.
 
-Each byte is predicted bit by bit. For every bit, one table per context length tells how
-often it was 0 or 1 after the same last bytes. Their predictions, as log odds, are summed
-with weights that depend on the bit's place and on how long a context is known. A last
-table, read by the byte's bits so far, corrects the mixed odds. Weights and corrections
-are learned online, bit group by bit group, on texts that the tables leave out in turn.
+Each byte is predicted bit by bit. For every bit and context length, the corpus counts tell
+how often it was 0 or 1 after the same last bytes. Their predictions, as log odds, are
+summed with weights that depend on the bit's place and on how long a context is known. A
+last table, read by the byte's bits so far, corrects the mixed odds. Weights and corrections
+are learned on texts that the counts leave out in turn.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-
-from iophase.llm.tokens import chunks, mix
 
 #: Contexts: so many of the last bytes.
 ORDERS = (1, 2, 3, 4)
-SLOT_BITS = 20
-SEGMENTS = 64
 _LIMIT = 12.0
-_SCALE = 512
 _STEPS = 33
 _BLOCK = 1 << 20
+_PRIOR = 0.3
+_ROUNDS = 3
 
 
 def codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -56,139 +51,164 @@ def distinct(names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return place[first], np.diff(first, append=len(names)), which
 
 
-def bits(found: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per bit of the last byte: its place, the bits before it, table slots, and the bit."""
-    byte = (found & np.uint64(255)).astype(np.int64)
-    context = [mix((found >> np.uint64(8) & np.uint64((1 << 8 * n) - 1)) + np.uint64(n << 40))
-               for n in ORDERS]
-    for place in range(8):
-        so_far = (1 << place) | (byte >> (8 - place))
-        salt = so_far.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        slots = np.array([(c + salt) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS)
-                          for c in context]).astype(np.int64)
-        yield place, so_far, slots, (byte >> (7 - place)) & 1
-
+def tally(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The different codes of ``texts`` and how often each occurs, block by block."""
+    found, _ = codes(texts)
+    names, often = [], []
+    for k in range(0, len(found), _BLOCK):
+        part = found[k: k + _BLOCK]
+        first, n, _ = distinct(part)
+        names.append(part[first])
+        often.append(n)
+    return np.concatenate(names), np.concatenate(often)
 
-def empty_counts() -> np.ndarray:
-    return np.zeros((len(ORDERS), 2 << SLOT_BITS), np.uint32)
 
+def add_up(names: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different names in order, and the sum of ``often`` of each."""
+    if not len(names):
+        return names, often
+    order = np.argsort(names)
+    names = names[order]
+    first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+    return names[first], np.add.reduceat(often[order], first)
 
-def count(texts: Iterable[bytes], counts: np.ndarray) -> None:
-    """Add the bits of ``texts`` to the tables."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def add() -> None:
-        names = np.concatenate([f for f, _ in held])
-        often = np.concatenate([n for _, n in held])
-        order = np.argsort(names)
-        names = names[order]
-        first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
-        often = np.add.reduceat(often[order], first).astype(np.uint32)
-        for _, _, slots, bit in bits(names[first]):
-            for table, slot in zip(counts, slots, strict=True):
-                np.add.at(table, slot * 2 + bit, often)
-        held.clear()
-
-    for chunk in chunks(texts):
-        found, _ = codes(chunk)
-        for k in range(0, len(found), _BLOCK):
-            part = found[k: k + _BLOCK]
-            first, often, _ = distinct(part)
-            held.append((part[first], often))
-        if sum(len(n) for _, n in held) > 4 * _BLOCK:
-            add()
-    if held:
-        add()
+def gram(found: np.ndarray, order: int) -> np.ndarray:
+    """Names of each code's last byte with the ``order`` bytes before it.
 
+    Names that differ in their last 8 bits alone share a context.
+    """
+    return found & np.uint64((1 << 8 * (order + 1)) - 1) | np.uint64(order << 40)
 
-def pack(counts: np.ndarray) -> list[bytes]:
-    """The tables in ``SEGMENTS`` compressed parts, which can be added up part by part."""
-    return [zlib.compress(part.tobytes(), 1) for part in np.split(counts.ravel(), SEGMENTS)]
 
+def grams(found: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Names for all context lengths, and how often each occurs."""
+    parts = [add_up(gram(found, n), often) for n in ORDERS]
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
-def unpack(part: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(part), np.uint32)
 
+class Counts:
+    """How often each byte followed each context, for the contexts that are asked for."""
 
-def _odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log odds in steps of 1 / 512; the last two bits tell how often the slot was seen."""
-    odds = np.clip(np.log((ones + 0.05) / (zeros + 0.05)), -_LIMIT, _LIMIT)
-    seen = np.digitize(zeros + ones, (1, 8, 64))
-    return np.round(odds * _SCALE).astype(np.int16) * 4 + seen.astype(np.int16)
+    def __init__(self, names: np.ndarray, often: np.ndarray):
+        order = np.argsort(names)
+        self.names = names[order]
+        self.sums = np.append(0, np.cumsum(often[order], dtype=np.int64))
+
+    def bits(self, found: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per bit of the last byte: its place, the bits before it, how often it was 0 and
+        1 after each context, and the bit."""
+        byte = (found & np.uint64(255)).astype(np.int64)
+        start = np.array([gram(found, n) & ~np.uint64(255) for n in ORDERS])
+        low = np.searchsorted(self.names, start)
+        high = np.searchsorted(self.names, start + np.uint64(256))
+        for place in range(8):
+            before = byte >> (8 - place)
+            split = ((2 * before + 1) << (7 - place)).astype(np.uint64)
+            middle = np.searchsorted(self.names, start + split)
+            bit = (byte >> (7 - place)) & 1
+            seen = np.array([self.sums[middle] - self.sums[low], self.sums[high] - self.sums[middle]])
+            yield place, (1 << place) | before, seen, bit
+            low, high = np.where(bit, middle, low), np.where(bit, high, middle)
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -_LIMIT, _LIMIT)))
 
 
-def packed_row(part: int, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([part], pa.int32()),
-                            pa.array([zlib.compress(counts.tobytes(), 1)], pa.binary())],
-                           ["part", "data"])
+def _inputs(place: int, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weight set that applies, by how well the longest contexts are known, and the
+    log odds after each context."""
+    known = np.digitize(seen[:, -2:].sum(axis=0), (1, 8, 64))
+    odds = np.clip(np.log((seen[1] + 0.05) / (seen[0] + 0.05)), -_LIMIT, _LIMIT)
+    return (place * 4 + known[0]) * 4 + known[1], odds
 
 
 class Mixer:
-    """Turns the tables' log odds into one probability."""
+    """Turns the log odds after all contexts into one probability.
+
+    ``values`` holds the weight sets and then the corrections.
+    """
 
-    def __init__(self, tables: np.ndarray):
-        self.tables = tables
-        self.weights = np.full((8 * 16, len(ORDERS)), 0.3)
+    def __init__(self, values: np.ndarray | None = None):
         self.grid = np.linspace(-_LIMIT, _LIMIT, _STEPS)
-        self.refined = np.tile(self.grid, (256, 1))
-        self.recent_codes = np.full(_BLOCK, np.iinfo(np.uint64).max, np.uint64)
-        self.recent = np.zeros(_BLOCK)
+        n = 8 * 16 * len(ORDERS)
+        self.values = np.append(np.full(n, _PRIOR), np.tile(self.grid, 256)) if values is None else values
+        self.weights = self.values[:n].reshape(-1, len(ORDERS))
+        self.refined = self.values[n:].reshape(256, _STEPS)
 
-    def mixed(self, place: int, slots: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The weight set that applies, by how well the longest contexts are known, the
-        tables' log odds, and the mixed odds."""
-        seen = slots[-2:] & 3
-        gate = (place * 4 + seen[0]) * 4 + seen[1]
-        inputs = (slots >> 2) * (1 / _SCALE)
-        odds = sum(self.weights[gate, n] * row for n, row in enumerate(inputs))
-        return gate, inputs, np.clip(odds, -_LIMIT, _LIMIT)
-
-    def refine(self, so_far: np.ndarray, odds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Corrected probability; the two neighbouring entries used and the upper's share."""
+    def mixed(self, gate: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        return np.clip(sum(self.weights[gate, n] * row for n, row in enumerate(inputs)),
+                       -_LIMIT, _LIMIT)
+
+    def corrected(self, so_far: np.ndarray, odds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Corrected odds; the lower of the two neighbouring entries used, the upper's share."""
         at = (odds + _LIMIT) * ((_STEPS - 1) / (2 * _LIMIT))
         low = np.minimum(at.astype(np.int64), _STEPS - 2)
         share = at - low
-        fixed = self.refined[so_far, low] * (1 - share) + self.refined[so_far, low + 1] * share
-        return (_squash(odds) + _squash(fixed)) / 2, low, share
+        return (self.refined[so_far, low] * (1 - share) + self.refined[so_far, low + 1] * share,
+                low, share)
 
-    def learn(self, texts: list[bytes], counts: np.ndarray, group: int = 2048,
-              rate: float = 0.03) -> None:
-        """One online pass. Each bit is taken out of the tables before it is predicted.
+    def learn(self, counts: Counts, found: np.ndarray, often: np.ndarray) -> np.ndarray:
+        """Fit to codes that occur ``often``; returns how many bits each value has seen.
 
-        Steps are measured by the curvature seen lately, so that rare and common weight
-        sets learn alike.
+        A bit's odds depend on its code alone, so equal codes are worked out once and weigh
+        as often as they occur. Each bit is taken out of the counts before it is predicted.
         """
-        curved = np.full(self.weights.shape, 20.0)
-        found, _ = codes(texts)
-        for k in range(0, len(found), group):
-            for place, so_far, slots, bit in bits(found[k: k + group]):
-                seen = [(t[s * 2].astype(float) - (bit == 0), t[s * 2 + 1].astype(float) - bit)
-                        for t, s in zip(counts, slots, strict=True)]
-                read = np.array([_odds(np.maximum(a, 0), np.maximum(b, 0)) for a, b in seen])
-                gate, inputs, odds = self.mixed(place, read)
-                chance = _squash(odds)
-                for n, row in enumerate(inputs):
-                    slope = np.bincount(gate, (bit - chance) * row, len(self.weights))
-                    bend = np.bincount(gate, chance * (1 - chance) * row * row, len(self.weights))
-                    curved[:, n] += np.where(bend > 0, 0.1 * (bend - curved[:, n]), 0)
-                    self.weights[:, n] += rate * slope / (curved[:, n] + 5)
-                _, low, share = self.refine(so_far, odds)
-                fixed = (self.refined[so_far, low] * (1 - share)
-                         + self.refined[so_far, low + 1] * share)
-                off = bit - _squash(fixed)
-                np.add.at(self.refined, (so_far, low), rate * off * (1 - share))
-                np.add.at(self.refined, (so_far, low + 1), rate * off * share)
-
-    def _log10(self, found: np.ndarray) -> np.ndarray:
+        told = np.zeros(len(self.values))
+        told_weights = told[:self.weights.size].reshape(self.weights.shape)
+        told_refined = told[self.weights.size:]
+        for place, so_far, seen, bit in counts.bits(found):
+            seen[bit, :, np.arange(len(bit))] -= 1
+            gate, inputs = _inputs(place, np.maximum(seen, 0))
+            self._fit_weights(gate, inputs, bit, often)
+            told_weights += np.bincount(gate, often, len(self.weights))[:, None]
+            odds = self.mixed(gate, inputs)
+            for _ in range(_ROUNDS):
+                fixed, low, share = self.corrected(so_far, odds)
+                chance = _squash(fixed)
+                at = np.concatenate([so_far * _STEPS + low, so_far * _STEPS + low + 1])
+                part = np.concatenate([1 - share, share]) * np.tile(often, 2)
+                total = lambda x: np.bincount(at, part * np.tile(x, 2), self.refined.size)
+                step = total(bit - chance) / (total(chance * (1 - chance)) + 5)
+                self.refined += np.clip(step, -1, 1).reshape(self.refined.shape)
+            told_refined += np.bincount(at, part, self.refined.size)
+        return told
+
+    def _fit_weights(self, gate: np.ndarray, inputs: np.ndarray, bit: np.ndarray,
+                     often: np.ndarray) -> None:
+        """Newton's method for all weight sets at once, held to where they began."""
+        n = len(inputs)
+        for _ in range(_ROUNDS):
+            chance = _squash(self.mixed(gate, inputs))
+            off, bend = often * (bit - chance), often * chance * (1 - chance)
+            slope = np.array([np.bincount(gate, off * x, len(self.weights)) for x in inputs]).T
+            curve = np.empty((len(self.weights), n, n))
+            for a in range(n):
+                bent = bend * inputs[a]
+                for b in range(a + 1):
+                    curve[:, a, b] = curve[:, b, a] = np.bincount(
+                        gate, bent * inputs[b], len(self.weights))
+            used = np.unique(gate)
+            slope = slope[used] + 5 * (_PRIOR - self.weights[used])
+            step = np.linalg.solve(curve[used] + 5 * np.eye(n), slope[:, :, None])[:, :, 0]
+            self.weights[used] += np.clip(step, -0.3, 0.3)
+
+
+class Scorer:
+    """Probabilities of texts, from the counts after their contexts and a mixer."""
+
+    def __init__(self, counts: Counts, mixer: Mixer):
+        self.counts, self.mixer = counts, mixer
+        self.recent_codes = np.full(_BLOCK, np.iinfo(np.uint64).max, np.uint64)
+        self.recent = np.zeros(_BLOCK)
+
+    def of_codes(self, found: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each code's last byte after the others."""
         total = np.zeros(len(found))
-        for place, so_far, slots, bit in bits(found):
-            read = np.array([t[s] for t, s in zip(self.tables, slots, strict=True)])
-            _, _, odds = self.mixed(place, read)
-            chance = self.refine(so_far, odds)[0]
+        for place, so_far, seen, bit in self.counts.bits(found):
+            odds = self.mixer.mixed(*_inputs(place, seen))
+            chance = (_squash(odds) + _squash(self.mixer.corrected(so_far, odds)[0])) / 2
             total += np.log10(np.where(bit == 1, chance, 1 - chance))
         return total
 
@@ -207,18 +227,8 @@ class Mixer:
             new = np.flatnonzero(self.recent_codes[slot] != part)
             if len(new):
                 first, _, which = distinct(part[new])
-                score[new] = self._log10(part[new[first]])[which]
+                score[new] = self.of_codes(part[new[first]])[which]
                 self.recent_codes[slot[new]] = part[new]
                 self.recent[slot[new]] = score[new]
             scores[k: k + _BLOCK] = score
         return np.add.reduceat(scores, begins) if len(begins) else scores
-
-
-def train(parts: list[bytes], sample: list[bytes]) -> Mixer:
-    """A mixer from the corpus counts (``pack``) and a sample of the texts counted."""
-    counts = np.concatenate([unpack(p) for p in parts]).reshape(len(ORDERS), -1)
-    mixer = Mixer(np.array([_odds(t[::2].astype(np.float32), t[1::2].astype(np.float32))
-                            for t in counts]))
-    if sample:
-        mixer.learn(sample, counts)
-    return mixer

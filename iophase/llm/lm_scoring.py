@@ -1,8 +1,9 @@
 """Scores of whole documents under language models learned from a corpus.
 
 Documents are dealt to blocks by hash. Each block reports the counts of its words and of
-its bits in context; after adding up, each block gets back the corpus counts of just its
-own words, so neither a vocabulary nor a document list is ever held in one place.
+its bytes in context; after adding up, each block gets back the corpus counts of just its
+own words and contexts, so neither a vocabulary, a table of contexts nor a document list is
+ever held in one place.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,46 +22,36 @@ from iophase.llm.tokens import chunks, texts_of, word_hashes
 from iophase.session import run_folder
 
 BLOCK_BYTES = 32 << 20
-SAMPLE_DOCS = 60
-SAMPLE_BYTES = 20_000
-_GATHERED = "block int, word bigint, n bigint, part int, data binary"
+#: A block with more different byte sequences than this reports them in several parts.
+HELD_CODES = 4 << 20
+#: So many different byte sequences of a block are learned from at a time.
+CODES_AT_ONCE = 1 << 20
+_GATHERED = "block int, is_word boolean, name bigint, n bigint"
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block: each word with its count in texts to learn from, and packed bit counts."""
-    kinds = pa.schema([("block", pa.int32()), ("word", pa.int64()), ("n", pa.int64()),
-                       ("part", pa.int32()), ("data", pa.binary())])
+    """Per block: each word and each byte in context, counted in texts to learn from."""
     words: list[tuple[np.ndarray, np.ndarray]] = []
-    learned: list[bytes] = []
-    tables = None
+    bytes_: list[tuple[np.ndarray, np.ndarray]] = []
     block = None
 
-    def told() -> Iterator[pa.RecordBatch]:
-        nonlocal tables
-        found, often = map(np.concatenate, zip(*words, strict=True))
-        values, which = np.unique(found, return_inverse=True)
-        n = np.bincount(which, often, len(values)).astype(np.int64)
-        words.clear()
-        yield pa.record_batch([pa.array(np.full(len(values), block), pa.int32()),
-                               pa.array(values.view(np.int64)), pa.array(n),
-                               pa.nulls(len(values), pa.int32()),
-                               pa.nulls(len(values), pa.binary())], schema=kinds)
-        if learned:
-            context_mixing.count(learned, tables)
-            learned.clear()
-        parts = context_mixing.pack(tables)
-        tables = None
-        yield pa.record_batch([pa.array([block] * len(parts), pa.int32()),
-                               pa.nulls(len(parts), pa.int64()), pa.nulls(len(parts), pa.int64()),
-                               pa.array(range(len(parts)), pa.int32()),
-                               pa.array(parts, pa.binary())], schema=kinds)
+    def told(held: list[tuple[np.ndarray, np.ndarray]], is_word: bool) -> pa.RecordBatch:
+        names, often = context_mixing.add_up(*map(np.concatenate, zip(*held, strict=True)))
+        held.clear()
+        if not is_word:
+            names, often = context_mixing.grams(names, often)
+        return pa.record_batch([pa.array(np.full(len(names), block), pa.int32()),
+                                pa.array(np.full(len(names), is_word)),
+                                pa.array(names.view(np.int64)),
+                                pa.array(often, pa.int64())], ["block", "is_word", "name", "n"])
 
     for batch in batches:
         for k, texts in _by_block(batch):
             if words and k != block:
-                yield from told()
+                yield told(words, True)
+                if bytes_:
+                    yield told(bytes_, False)
             block = k
-            tables = context_mixing.empty_counts() if tables is None else tables
             at = 0
             for chunk in chunks(texts_of(texts)):
                 learn = np.array(texts.column("learn").to_pylist()[at: at + len(chunk)], bool)
@@ -67,13 +59,18 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 hashes, edges = word_hashes(chunk)
                 values, which = np.unique(hashes, return_inverse=True)
                 often = np.bincount(which, np.repeat(learn, np.diff(edges)), len(values))
-                words.append((values, often))
-                learned += [t for t, yes in zip(chunk, learn, strict=True) if yes]
-                if sum(map(len, learned)) > BLOCK_BYTES:
-                    context_mixing.count(learned, tables)
-                    learned.clear()
+                words.append((values, often.astype(np.int64)))
+                for yes in (True, False):
+                    part = [t for t, y in zip(chunk, learn, strict=True) if y == yes]
+                    if part:
+                        names, often = context_mixing.tally(part)
+                        bytes_.append((names, often * yes))
+                if sum(len(names) for names, _ in bytes_) > HELD_CODES:
+                    yield told(bytes_, False)
     if words:
-        yield from told()
+        yield told(words, True)
+        if bytes_:
+            yield told(bytes_, False)
 
 
 def _by_block(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -83,19 +80,25 @@ def _by_block(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
         yield int(blocks[a]), batch.slice(a, b - a)
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of packed counts, of rows sorted by part; one part is held at a time."""
-    part, total = None, None
-    for batch in batches:
-        for k, data in zip(batch.column("part").to_pylist(), batch.column("data").to_pylist(),
-                           strict=True):
-            if part is not None and k != part:
-                yield context_mixing.packed_row(part, total)
-                total = None
-            part = k
-            total = context_mixing.unpack(data) + (0 if total is None else total)
-    if part is not None:
-        yield context_mixing.packed_row(part, total)
+def _learn_mixer(own: pa.Table, known: pa.Table) -> pa.Table:
+    """What the mixer learns from one block's bytes: each value, and how many bits it saw."""
+    found, often = context_mixing.add_up(own.column("name").to_numpy().view(np.uint64),
+                                         own.column("n").to_numpy())
+    counts, mixer = _counts(known), context_mixing.Mixer()
+    seen = np.zeros(len(mixer.values))
+    for k in range(0, len(found), CODES_AT_ONCE):
+        part = slice(k, k + CODES_AT_ONCE)
+        one = context_mixing.Mixer()
+        told = one.learn(counts, found[part], often[part])
+        mixer.values += (one.values - mixer.values) * told / np.maximum(seen + told, 1)
+        seen += told
+    at = np.flatnonzero(seen)
+    return pa.table({"at": pa.array(at, pa.int32()), "value": mixer.values[at], "seen": seen[at]})
+
+
+def _counts(known: pa.Table) -> context_mixing.Counts:
+    return context_mixing.Counts(known.column("name").to_numpy().view(np.uint64),
+                                 known.column("c").to_numpy())
 
 
 def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
@@ -111,8 +114,8 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
 
     ``base_score`` adds log10((c + 1) / (N + V + 1)) over tokens, with c the token's count,
     N of all tokens and V of distinct ones. Words are lower-cased (A-Z) and separated by
-    white space. All texts to learn from are counted; the mixing weights alone are fitted
-    on up to ``SAMPLE_DOCS`` of them, of ``SAMPLE_BYTES`` each at most.
+    white space. All texts to learn from are counted, and the byte model's mixing weights are
+    fitted on all of them, whole: in each block, then averaged by the bits seen there.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "lm-scoring")
@@ -129,21 +132,25 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     gathered.write.parquet(f"{folder}/gathered")
     gathered = spark.read.schema(_GATHERED).parquet(f"{folder}/gathered")
 
-    packed = gathered.where("part is not null")
-    n_groups = math.ceil(math.sqrt(n_blocks))
-    parts = packed.select("part", "data", F.pmod("block", F.lit(n_groups)).alias("_group"))
-    for keys in (["part", "_group"], ["part"]):
-        parts = (parts.repartition(*keys).sortWithinPartitions(*reversed(keys))
-                 .select("part", "data").mapInArrow(_add_up, "part int, data binary"))
-        parts = parts.withColumn("_group", F.lit(0))
-    sample = (rows.where("learn").orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCS)
-              .select(F.encode("text", "utf-8").substr(1, SAMPLE_BYTES).alias("t")).collect())
-    learned = parts.select("part", "data").orderBy("part").collect()
-    mixer = spark.sparkContext.broadcast(context_mixing.train(
-        [bytes(r["data"]) for r in learned] or context_mixing.pack(context_mixing.empty_counts()),
-        [bytes(r["t"]) for r in sample]))
-
-    words = gathered.where("word is not null").select("block", "word", "n")
+    in_context = gathered.where("not is_word").select("block", "name", "n")
+    context = F.shiftright("name", 8).alias("context")
+    totals = in_context.where("n > 0").groupBy("name").agg(F.sum("n").alias("c"))
+    (in_context.select("block", context).distinct()
+     .join(totals.select(context, "name", "c"), "context").select("block", "name", "c")
+     .write.parquet(f"{folder}/followers"))
+    followers = spark.read.schema("block int, name bigint, c bigint").parquet(f"{folder}/followers")
+    longest = F.shiftright("name", 40) == max(context_mixing.ORDERS)
+    learned = (in_context.where(longest & (F.col("n") > 0)).groupBy("block")
+               .cogroup(followers.groupBy("block"))
+               .applyInArrow(_learn_mixer, "at int, value double, seen double")
+               .groupBy("at").agg((F.sum(F.col("value") * F.col("seen")) / F.sum("seen"))
+                                  .alias("value")).collect())
+    values = context_mixing.Mixer().values
+    for row in learned:
+        values[row["at"]] = round(row["value"], 6)
+    mixer = spark.sparkContext.broadcast(values)
+
+    words = gathered.where("is_word").select("block", F.col("name").alias("word"), "n")
     every = Window.partitionBy("word")
     counted = words.select("block", "word", F.sum("n").over(every).alias("c"),
                            (F.min("block").over(every) == F.col("block")).alias("_first"))
@@ -155,7 +162,11 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     total, kinds = (n_words or 0) + n_end, n_distinct + (n_end > 0)
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        vocabulary = known.column("word").to_numpy().view(np.uint64)
+        is_word = known.column("is_word")
+        scorer = context_mixing.Scorer(_counts(known.filter(pc.invert(is_word))),
+                                       context_mixing.Mixer(mixer.value))
+        known = known.filter(is_word)
+        vocabulary = known.column("name").to_numpy().view(np.uint64)
         order = np.argsort(vocabulary)
         vocabulary = np.append(vocabulary[order], np.uint64(0))
         c = np.append(known.column("c").to_numpy()[order], 0)
@@ -172,7 +183,7 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
                 n_tokens.append(np.diff(edges) + 1)
                 n_known.append(np.diff(hits[edges]) + (n_end > 0))
                 basic.append(np.diff(sums[edges]) + math.log10(n_end + 1) - base)
-                scored.append(mixer.value.log10(chunk))
+                scored.append(scorer.log10(chunk))
                 sizes.append(np.array([len(t) for t in chunk]))
         if not scored:
             return pa.table([pa.array([], f.type) for f in result], schema=result)
@@ -189,7 +200,9 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
         ("doc_id", pa.int64()), ("learn", pa.bool_()), ("n_bytes", pa.int64()),
         ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()),
         ("base_score", pa.float64()), ("score", pa.float64()), ("bits_per_byte", pa.float64())])
-    return (rows.groupBy("block").cogroup(counted.select("block", "word", "c").groupBy("block"))
+    known = (counted.select("block", F.lit(True).alias("is_word"), F.col("word").alias("name"), "c")
+             .unionByName(followers.withColumn("is_word", F.lit(False))))
+    return (rows.groupBy("block").cogroup(known.groupBy("block"))
             .applyInArrow(score, "doc_id bigint, learn boolean, n_bytes bigint, n_tokens bigint, "
                           "n_known bigint, train_tokens bigint, base_score double, score double, "
                           "bits_per_byte double"))

@@ -29,15 +29,26 @@ def test_base_scores_equal_plain_counting(spark, small_dir):
 
 def test_next_byte_probabilities_add_up_to_one():
     texts = [b"the cat sat on the mat", b"the dog sat on the log"] * 20
-    counts = context_mixing.empty_counts()
-    context_mixing.count(texts, counts)
-    mixer = context_mixing.train(context_mixing.pack(counts), texts[:4])
+    found, often = context_mixing.add_up(*context_mixing.tally(texts))
+    counts = context_mixing.Counts(*context_mixing.grams(found, often))
+    mixer = context_mixing.Mixer()
+    mixer.learn(counts, found, often)
     start = np.uint64(int.from_bytes(b"the ", "big") << 8)
-    after = mixer._log10(start + np.arange(256, dtype=np.uint64))
+    after = context_mixing.Scorer(counts, mixer).of_codes(start + np.arange(256, dtype=np.uint64))
     assert abs((10**after).sum() - 1) < 1e-6
     assert after.argmax() in b"cdml"
 
 
+def test_contexts_keep_their_own_counts_however_many_there_are():
+    names = np.arange(3 << 20, dtype=np.uint64) << np.uint64(8) | np.uint64(65)
+    often = np.full(len(names), 5 << 32)
+    counts = context_mixing.Counts(*context_mixing.grams(names, often))
+    asked = names[:: 1 << 10]
+    for place, _, seen, bit in counts.bits(asked):
+        assert (seen[bit, -1, np.arange(len(bit))] == 5 << 32).all()
+        assert (seen[1 - bit, -1, np.arange(len(bit))] == 0).all()
+
+
 def test_odd_rows(odd_docs, no_docs):
     for learn in (F.lit(True), F.lit(None).cast("boolean"), F.col("lang") == "en"):
         got = score_documents(odd_docs, learn).collect()
