@@ -2,10 +2,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from iophase.llm import context_mixing
-from iophase.llm.lm_scoring import score_documents
+from iophase.llm.lm_scoring import _learn_mixer, score_documents
 from iophase.sources.tables import read_table
 
 
@@ -49,6 +50,18 @@ def test_contexts_keep_their_own_counts_however_many_there_are():
         assert (seen[1 - bit, -1, np.arange(len(bit))] == 0).all()
 
 
+def test_mixer_learns_from_whole_texts():
+    text = b"one and the same line, then others. " * 3000 + bytes(range(32, 127)) * 50
+    found, often = context_mixing.add_up(*context_mixing.tally([text]))
+    names, n = context_mixing.grams(found, often)
+    longest = names >> np.uint64(40) == max(context_mixing.ORDERS)
+    own = pa.table({"name": names[longest].view(np.int64), "n": n[longest]})
+    got = _learn_mixer(own, pa.table({"name": names.view(np.int64), "c": n}))
+    seen = dict(zip(got["at"].to_pylist(), got["seen"].to_pylist(), strict=True))
+    sets = range(0, 8 * 16 * len(context_mixing.ORDERS), len(context_mixing.ORDERS))
+    assert sum(seen.get(k, 0) for k in sets) == 8 * (len(text) + 1)
+
+
 def test_odd_rows(odd_docs, no_docs):
     for learn in (F.lit(True), F.lit(None).cast("boolean"), F.col("lang") == "en"):
         got = score_documents(odd_docs, learn).collect()
