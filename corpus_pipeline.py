@@ -17,8 +17,9 @@ from iophase.llm.queries import SEQUENCE_CHARS, copy_cluster, documents
 from iophase.llm.repeated_text import remove_repeats
 from iophase.session import run_folder
 
-#: Texts further from every language profile than this are in no known language.
-MIN_LANGUAGE_SCORE = 0.1
+#: Texts further from every language profile than this are in no known language. Held-out
+#: texts in known languages score 0.42 or more, 19 of 20 in a language left out below 0.35.
+MIN_LANGUAGE_SCORE = 0.35
 #: About the bytes of 40 words; longer passages occur once in the result.
 REPEATED_BYTES = 240
 

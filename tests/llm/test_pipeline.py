@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -16,3 +18,15 @@ def test_stages_take_odd_and_no_rows(spark, odd_docs, no_docs, small_dir):
             if name != corpus_pipeline.STAGES[-1][0]:
                 assert out.columns == docs.columns
             assert out.count() <= docs.count() * 120
+
+
+def test_foreign_texts_go_and_short_clean_ones_stay(spark, small_dir):
+    docs = corpus_pipeline.documents(spark, small_dir).where("n_chars > 100")
+    foreign = F.col("lang") == "de"
+    short = docs.where(~foreign).select((-1 - F.col("doc_id")).alias("doc_id"), F.substring(
+        "text", 1, 100).alias("text"), F.lit(None).cast("string").alias("lang"), "source", "n_chars")
+    given = docs.withColumn("lang", F.when(~foreign, F.col("lang"))).unionByName(short)
+    stay = corpus_pipeline.known_language(spark, given, small_dir)
+    n_foreign = docs.where(foreign).count()
+    assert stay.where("doc_id >= 0 and lang is null").count() <= 0.1 * n_foreign
+    assert stay.where("doc_id < 0").count() >= 0.99 * short.count() > 0
