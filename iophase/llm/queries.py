@@ -48,6 +48,11 @@ def copy_cluster():
     return F.xxhash64(F.regexp_replace(F.lower("text"), r"\s+", " "))
 
 
+def row_key():
+    """A number for a row's id and text, also where ids are missing or repeated."""
+    return F.xxhash64("doc_id", "text")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str,
                      tokenizer_dir: str | None = None) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
@@ -66,9 +71,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents packed into training sequences of ``SEQUENCE_CHARS`` characters."""
-    return pack_documents(documents(spark, data_dir), F.char_length("text"), SEQUENCE_CHARS,
-                          cluster=copy_cluster())
+    """Documents packed into training sequences of ``SEQUENCE_CHARS`` characters.
+
+    Documents linked by 80% common 5-word shingles, in any case, never share a sequence.
+    """
+    docs = documents(spark, data_dir)
+    groups = similar_groups(docs.select(row_key().alias("doc_id"), F.lower("text").alias("text")),
+                            words=5, percent=80)
+    clusters = groups.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    rows = docs.select("doc_id", "source", F.char_length("text").alias("n_chars"),
+                       row_key().alias("_row"))
+    return pack_documents(rows.join(clusters, "_row", "left"), F.col("n_chars"), SEQUENCE_CHARS,
+                          cluster=F.col("component_id"))
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from iophase.llm.packing import best_fit, pack_documents
+from iophase.llm.queries import packed_sequences
 
 
 def test_tightest_compatible_bin_is_taken():
@@ -35,6 +36,16 @@ def test_everything_is_placed_once_without_conflicts(spark):
             assert len(values) == len(set(values))
 
 
+def test_near_copies_never_share_a_sequence(spark, scratch):
+    words = [f"word{i}" for i in range(200)]
+    texts = [" ".join([*words[:100], f"other{k}", *words[101:]]) for k in range(4)]
+    spark.createDataFrame([(k, t, f"s{k}") for k, t in enumerate(texts)],
+                          "doc_id bigint, text string, source string").write.parquet(
+        f"{scratch}/documents.parquet")
+    got = packed_sequences(spark, scratch).collect()
+    assert len({r["bin_id"] for r in got}) == len(got) == 4
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = pack_documents(odd_docs, F.char_length("text"), 1000).collect()
     assert sum(r["length"] for r in got) == sum(len(r["text"] or "") for r in odd_docs.collect())
