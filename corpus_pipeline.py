@@ -20,8 +20,9 @@ from iophase.session import run_folder
 #: Texts further from every language profile than this are in no known language. Held-out
 #: texts in known languages score 0.42 or more, 19 of 20 in a language left out below 0.35.
 MIN_LANGUAGE_SCORE = 0.35
-#: About the bytes of 40 words; longer passages occur once in the result.
+#: Passages of so many bytes or words occur once in the result.
 REPEATED_BYTES = 240
+REPEATED_WORDS = 51
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that an earlier document has; empty ones go."""
-    cut = remove_repeats(docs, REPEATED_BYTES)
+    cut = remove_repeats(docs, REPEATED_BYTES, words=REPEATED_WORDS)
     return (cut.where(F.trim("text") != "").withColumn("n_chars", F.char_length("text").cast("bigint"))
             .select(docs.columns))
 

@@ -45,14 +45,15 @@ def cut_pieces(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     data = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([len(t) for t in texts])
     begins = ends - [len(t) for t in texts]
+    gram = min(GRAM, length // 3)
     if len(data) < length:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     sums, inverse = prefix_hashes(data, byte_values())
     hashed = lambda a, b: mix((sums[b] - sums[a]) * inverse[a])
-    at = np.arange(len(data) - GRAM + 1)
-    grams = hashed(at, at + GRAM)
+    at = np.arange(len(data) - gram + 1)
+    grams = hashed(at, at + gram)
     order = (grams & ~np.uint64(0xFFFFFFFF)) | at.astype(np.uint64)
-    anchors = (_least_in_windows(order, length - GRAM + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    anchors = (_least_in_windows(order, length - gram + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     starts = np.arange(len(anchors))
     text = np.searchsorted(ends, starts, side="right")
     inside = starts + length <= ends[text]
@@ -230,6 +231,25 @@ def _match(length: int, keep_first: bool):
     return emit
 
 
+def _whole_words(text: bytes, low: int, high: int) -> int:
+    """Words that lie in a span from end to end."""
+    within = lambda k: 0 < k < len(text) and text[k - 1: k + 1].split() == [text[k - 1: k + 1]]
+    return len(text[low:high].split()) - within(low) - within(high)
+
+
+def _long_enough(spans: list[dict], text: bytes, found: int, length: int,
+                 words: int) -> list[dict]:
+    """Runs of neighbouring ``found``-byte strings with ``length`` bytes or ``words`` words."""
+    runs: list[dict] = []
+    for s in sorted(spans, key=lambda s: s["low"]):
+        if runs and s["low"] <= runs[-1]["high"] + 1:
+            runs[-1]["high"] = max(runs[-1]["high"], s["high"])
+        else:
+            runs.append({"low": s["low"], "high": s["high"]})
+    return [s for s in runs if s["high"] + found - s["low"] >= length
+            or _whole_words(text, s["low"], s["high"] + found) >= words]
+
+
 def _without(spans: list[dict], text: bytes, length: int) -> tuple[list[tuple], list[bytes]]:
     """Removed byte spans, merged, and what lies between them."""
     merged: list[list[int]] = []
@@ -242,7 +262,8 @@ def _without(spans: list[dict], text: bytes, length: int) -> tuple[list[tuple],
     return merged, [text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
+                   words: int | None = None) -> DataFrame:
     """Take every byte out that a ``length``-byte string covers which occurs elsewhere too.
 
     Strings lie within one text, and are judged on the texts as given; the other place may
@@ -255,12 +276,20 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True)
     (the removed ``low`` to ``high``, exclusive, in bytes). Input columns of these names
     are replaced. Null ids come first. ``length`` is at least 64.
 
+    With ``words``, repeated passages of so many whole words go too, however short the words
+    are. Strings of the least length that these can have are then looked for, and runs of
+    them are kept that have neither ``length`` bytes nor ``words`` words.
+
     Documents are read three times. Pieces are shuffled by anchor as hashes; texts only of
     pieces that share an anchor but differ, in blocks of at most 1 MB. An anchor with more
     pieces than a block holds is compared by hashes of single strings instead.
     """
     if length < GRAM:
         raise ValueError(f"length must be at least {GRAM}")
+    if words is not None and 2 * words - 1 < GRAM:
+        raise ValueError(f"words must be at least {GRAM // 2 + 1}")
+    wanted_length = length
+    length = length if words is None else min(length, 2 * words - 1)
     spark = docs.sparkSession
     folder = run_folder(spark, "repeated-text")
     added = ("kept", "n_bytes", "spans", "_row", "_wanted")
@@ -301,6 +330,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True)
             out = []
             for text, spans in zip(column.cast(pa.binary()).to_pylist(), wanted.to_pylist(),
                                    strict=True):
+                if length < wanted_length:
+                    spans = _long_enough(spans or [], text or b"", length, wanted_length, words)
                 merged, parts = _without(spans or [], text or b"", length)
                 out.append({"text": None if text is None else "".join(
                     p.decode("utf-8", "ignore") for p in parts), "kept": b"".join(parts),

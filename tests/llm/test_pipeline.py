@@ -30,3 +30,17 @@ def test_foreign_texts_go_and_short_clean_ones_stay(spark, small_dir):
     n_foreign = docs.where(foreign).count()
     assert stay.where("doc_id >= 0 and lang is null").count() <= 0.1 * n_foreign
     assert stay.where("doc_id < 0").count() >= 0.99 * short.count() > 0
+
+
+def test_a_repeated_passage_of_short_words_stays_once(spark, small_dir):
+    # Made-up words of one and two letters: 51 of them, then 40.
+    long, short = (" ".join("abcdefghijklmnopqrstuvwxyz"[k * k % 23: k * k % 23 + 1 + k % 2]
+                            for k in range(a, b)) for a, b in ((0, 51), (60, 100)))
+    rows = [(k, f"{start} {long} {start} {short} {start}", "en", None, 0)
+            for k, start in enumerate(("first", "second"))]
+    docs = spark.createDataFrame(
+        rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.without_repeats(
+        spark, docs, small_dir).collect()}
+    assert got[0] == rows[0][1]
+    assert long not in got[1] and short in got[1] and len(got[1]) <= len(rows[1][1]) - len(long)
