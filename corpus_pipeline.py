@@ -13,7 +13,7 @@ from iophase.llm.exact_dedup import drop_copies
 from iophase.llm.jaccard_join import similar_groups
 from iophase.llm.language_id import identify_language, learn_profiles
 from iophase.llm.packing import pack_documents
-from iophase.llm.queries import SEQUENCE_CHARS, copy_cluster, documents
+from iophase.llm.queries import SEQUENCE_CHARS, copy_cluster, documents, row_key
 from iophase.llm.repeated_text import remove_repeats
 from iophase.session import run_folder
 
@@ -32,15 +32,26 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each text, that with the largest id."""
-    return drop_copies(docs)
+    """One document of each text, that with the largest id; of repeated rows one."""
+    kept = drop_copies(docs)
+    repeated = (docs.groupBy(row_key().alias("_row")).count()
+                .where(F.col("count") > 1).select("_row"))
+    if repeated.isEmpty():
+        return kept
+    rows = kept.withColumn("_row", row_key())
+    return (rows.join(repeated, "_row", "left_anti")
+            .unionByName(rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+            .select(docs.columns))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group linked by 80% common 5-word shingles: the least id."""
-    groups = similar_groups(docs, words=5, percent=80)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id",
-                     "left_anti").select(docs.columns)
+    groups = similar_groups(docs.select(row_key().alias("doc_id"), "text"), words=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id")
+    first = (groups.join(docs.select(row_key().alias("_row"), "doc_id"), "_row")
+             .groupBy("component_id").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_first")))
+    gone = groups.join(first, "component_id").where("_row != _first").select("_row")
+    return docs.withColumn("_row", row_key()).join(gone, "_row", "left_anti").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,10 +63,12 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Training sequences: the parts of documents in each bin, with their text."""
-    placed = pack_documents(docs, F.char_length("text"), SEQUENCE_CHARS, cluster=copy_cluster())
-    return placed.join(docs.select("doc_id", "text"), "doc_id").select(
-        "bin_id", "bin_start", "doc_id", "part",
-        F.substring("text", F.col("part_start") + 1, F.col("length")).alias("text"))
+    rows = docs.select(row_key().alias("_row"), "doc_id", "text")
+    placed = pack_documents(docs.select(row_key().alias("doc_id"), "text", "source"),
+                            F.char_length("text"), SEQUENCE_CHARS, cluster=copy_cluster())
+    return (placed.withColumnRenamed("doc_id", "_row").join(rows.dropDuplicates(["_row"]), "_row")
+            .select("bin_id", "bin_start", "doc_id", "part",
+                    F.substring("text", F.col("part_start") + 1, F.col("length")).alias("text")))
 
 
 STAGES = [

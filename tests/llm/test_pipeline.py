@@ -44,3 +44,15 @@ def test_a_repeated_passage_of_short_words_stays_once(spark, small_dir):
         spark, docs, small_dir).collect()}
     assert got[0] == rows[0][1]
     assert long not in got[1] and short in got[1] and len(got[1]) <= len(rows[1][1]) - len(long)
+
+
+def test_missing_and_repeated_ids_lose_and_multiply_nothing(spark, small_dir):
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(60)) for name in "abcd")
+    docs = spark.createDataFrame(
+        [(i, t, "en", None, 0) for i, t in ((1, a), (1, a), (1, b), (None, c), (None, d), (None, d))],
+        "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies,
+                  corpus_pipeline.packed):
+        docs = stage(spark, docs, small_dir)
+    got = sorted((r["text"], r["doc_id"]) for r in docs.collect())
+    assert got == [(a, 1), (b, 1), (c, None), (d, None)]
