@@ -11,11 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from iophase.functions import idiv
 from iophase.llm.exact_dedup import find_copies
 from iophase.llm.jaccard_join import similar_groups
 from iophase.llm.language_id import identify_language, learn_profiles
 from iophase.llm.lm_scoring import score_documents
 from iophase.llm.packing import pack_documents
+from iophase.llm.periodic_runs import find_loops
 from iophase.llm.repeated_text import remove_repeats
 from iophase.llm.sentencepiece_codec import with_decoded_text, with_token_ids
 from iophase.llm.sharding import shard_rows
@@ -132,3 +134,21 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of equal documents stays: the one with the largest id."""
     return find_copies(documents(spark, data_dir)).select(
         "doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def looped_words(docs: DataFrame) -> DataFrame:
+    """Per document its number of loops, the longest one, and digests of all of them and of
+    the text without them."""
+    found = find_loops(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"],
+                                                               r["period"]), F.lit("\n")))
+    top = found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"),
+                       longest.alias("_top"),
+                       F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                       F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    start, length, period = -F.col("_top.start"), F.col("_top.length"), -F.col("_top.period")
+    return top.select("doc_id", "n_runs", start.alias("start"), length.alias("length"),
+                      period.alias("period"), idiv(1000 * length, period).alias("exponent_milli"),
+                      "runs_sha256", "collapsed_sha256")
