@@ -16,6 +16,7 @@ from iophase.llm.exact_dedup import find_copies
 from iophase.llm.jaccard_join import similar_groups
 from iophase.llm.language_id import identify_language, learn_profiles
 from iophase.llm.lm_scoring import score_documents
+from iophase.llm.nearest import quantized, top_matches
 from iophase.llm.packing import pack_documents
 from iophase.llm.periodic_runs import find_loops
 from iophase.llm.repeated_text import remove_repeats
@@ -152,3 +153,10 @@ def looped_words(docs: DataFrame) -> DataFrame:
     return top.select("doc_id", "n_runs", start.alias("start"), length.alias("length"),
                       period.alias("period"), idiv(1000 * length, period).alias("exponent_milli"),
                       "runs_sha256", "collapsed_sha256")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one, by exact inner product."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", quantized("embedding").alias("vector"))
+    return top_matches(vectors.where("vec_id % 50 = 0"), vectors, k=5)
