@@ -1,33 +1,86 @@
-"""Readers for trace data as it comes from the tracer: ``;``-separated text files."""
+"""Readers for trace data as it comes from the tracer: ``;``-separated text files.
+
+A line ends at a line feed, a carriage return, or both together.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from iophase.session import run_folder
+from iophase.sources.ingest import KEYED_PHASE_COLUMNS, parse_all, write_phase_table
 from iophase.sources.tables import PATTERNS_SCHEMA
 
+_PLACE = ("file", "_split", "_at")
+
+
+def _file_name(spark: SparkSession, path: str) -> Column:
+    """A file's path below ``path``, or its name if ``path`` is the file."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root = files.makeQualified(folder)
+    if files.getFileStatus(root).isFile():
+        root = root.getParent()
+    # Paths come encoded like addresses, except that a plus stands for itself.
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substring(full, F.lit(len(root.toString()) + 2), F.length(full))
 
-def read_trace_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file, line_no, line`` of every line of the text files under ``path``.
 
-    A large file is read as several splits at once. Lines are counted per split, and a
-    split's first number follows from the counts before it, so no task reads a whole file.
-    The files are read twice; they must not change meanwhile.
+def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its file, its split of the file, and a number that grows within it."""
+    return (spark.read.option("recursiveFileLookup", "true").text(path)
+            .select(_file_name(spark, path).alias("file"),
+                    F.col("_metadata.file_block_start").alias("_split"),
+                    F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line")))
+
+
+def _numbered(placed: DataFrame) -> DataFrame:
+    """``placed`` with ``line_no`` instead of the place.
+
+    A split's first number follows from the counts of the splits before it, so no task reads
+    a whole file. The table of splits is stored: Spark then knows its size, and sends it to
+    the lines if it is small.
     """
-    lines = (spark.read.option("lineSep", "\n").text(path)
-             .select(F.col("_metadata.file_path").alias("file"),
-                     F.col("_metadata.file_block_start").alias("_split"),
-                     F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line")))
+    spark = placed.sparkSession
     before = Window.partitionBy("file").orderBy("_split").rowsBetween(
         Window.unboundedPreceding, -1)
-    splits = (lines.groupBy("file", "_split")
+    splits = (placed.groupBy("file", "_split")
               .agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
-              .select("file", "_split", "_first",
-                      F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
-    return (lines.join(splits, ["file", "_split"])
-            .select("file", (F.col("_before") + F.col("_at") - F.col("_first") + 1)
-                    .alias("line_no"), "line"))
+              .select("file", "_split", (F.coalesce(F.sum("_n").over(before), F.lit(0))
+                                         - F.col("_first") + 1).alias("_offset")))
+    folder = run_folder(spark, "splits")
+    splits.write.parquet(folder)
+    stored = spark.read.schema(splits.schema).parquet(folder)
+    return placed.join(stored, ["file", "_split"]).withColumn(
+        "line_no", F.col("_offset") + F.col("_at")).drop("_split", "_at", "_offset")
+
+
+def read_trace_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file, line_no, line`` of every line of the text files under ``path``.
+
+    ``file`` is the path below ``path``. A large file is read as several splits at once. The
+    files are read twice; they must not change meanwhile.
+    """
+    return _numbered(_placed_lines(spark, path)).select("file", "line_no", "line")
+
+
+def load_trace_files(spark: SparkSession, path: str, phases_dir: str,
+                     quarantine_dir: str) -> DataFrame:
+    """Load the text files under ``path`` into the phase table at ``phases_dir``; return it.
+
+    Each phase keeps its source file and line number. Lines that are no phases go to
+    ``quarantine_dir`` with their reason. The text is read and parsed once; numbers are
+    added to the parsed lines, which are stored in the session's shared folder.
+    """
+    parsed = parse_all(_placed_lines(spark, path), _PLACE)
+    staged = run_folder(spark, "parsed-lines")
+    parsed.write.parquet(staged)
+    lines = _numbered(spark.read.schema(parsed.schema).parquet(staged))
+    write_phase_table(lines.where("reason is null").select(*KEYED_PHASE_COLUMNS), phases_dir)
+    (lines.where("reason is not null").select("file", "line_no", "line", "reason")
+     .write.parquet(quarantine_dir))
+    return spark.read.parquet(phases_dir).select(*KEYED_PHASE_COLUMNS)
 
 
 def read_pattern_names(spark: SparkSession, path: str) -> DataFrame:

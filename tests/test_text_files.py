@@ -1,9 +1,14 @@
+from collections import defaultdict
+
+from pyspark.sql import functions as F
+
 from iophase.cli import main
 from iophase.operators.combinations import build_index
-from iophase.plans import combinations
+from iophase.plans import combinations, distributions, ingest, usage
 from iophase.sources import tables
 from iophase.sources.requests import parse_requests
-from iophase.sources.text import read_pattern_names, read_trace_lines
+from iophase.sources.text import load_trace_files, read_pattern_names, read_trace_lines
+from tests.oracle import assert_same
 
 
 def test_lines_of_files_in_several_splits_are_numbered(spark, tmp_path):
@@ -18,7 +23,7 @@ def test_lines_of_files_in_several_splits_are_numbered(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
     try:
         assert read_trace_lines(spark, str(folder)).rdd.getNumPartitions() > 1
-        got = {(r["file"].rsplit("/", 1)[1], r["line_no"]): r["line"]
+        got = {(r["file"], r["line_no"]): r["line"]
                for r in read_trace_lines(spark, str(folder)).collect()}
         assert main(["ingest", "--text", str(folder), "--out", f"{tmp_path}/loaded"]) == 0
     finally:
@@ -28,6 +33,86 @@ def test_lines_of_files_in_several_splits_are_numbered(spark, tmp_path):
     assert len(list((tmp_path / "loaded/phases").glob("*.parquet"))) == 1
 
 
+def test_line_ends_and_file_names(spark, tmp_path):
+    # Made-up lines; a line ends at a line feed, a carriage return, or both.
+    names = ["site a/2031/x+%20 y.csv", "site a/ü/z=1.csv", "plain.csv"]
+    for name in names:
+        (tmp_path / "raw" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw" / name).write_bytes(b"one\r\ntwo\rthree\n\nfive" + b"\r\n" * 3)
+    want = {(f, i): line for f in names
+            for i, line in enumerate(["one", "two", "three", "", "five", "", ""], 1)}
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for split in (size, "5", "4"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+            rows = read_trace_lines(spark, f"{tmp_path}/raw").collect()
+            assert {(r.file, r.line_no): r.line for r in rows} == want and len(rows) == len(want)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    one = read_trace_lines(spark, f"{tmp_path}/raw/plain.csv")
+    assert {r.file for r in one.collect()} == {"plain.csv"}
+
+
+def write_files(spark, small_dir, folder):
+    """The raw lines of the small trace as text files."""
+    lines = defaultdict(list)
+    for row in tables.phase_lines(spark, small_dir).orderBy("line_no").collect():
+        lines[row.file].append(row.line)
+    for name, own in lines.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes("".join(f"{line}\n" for line in own).encode())
+
+
+def test_loaded_files_equal_loaded_lines(spark, small_dir, tmp_path):
+    write_files(spark, small_dir, tmp_path / "raw")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        loaded = load_trace_files(spark, f"{tmp_path}/raw", f"{tmp_path}/phases",
+                                  f"{tmp_path}/quarantine")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert_same(loaded, small_dir, ingest.INGEST_PHASE_LINES_SQL)
+    rejected = spark.read.parquet(f"{tmp_path}/quarantine")
+    plain = ingest.ingest_rejected_lines(spark, small_dir)
+    # A closing carriage return belongs to the line break of a file.
+    plain = plain.withColumn("line", F.regexp_replace("line", "\r$", ""))
+    assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, plain.collect())) != []
+
+
+def test_analysis_answers_equal_their_questions(spark, small_dir, tmp_path):
+    write_files(spark, small_dir, tmp_path / "raw")
+    names = tables.patterns(spark, small_dir).collect()
+    (tmp_path / "patterns.csv").write_text("id;name\n" + "".join(
+        f"{r.pattern_id};{r.pattern_name}\n" for r in names))
+    out = f"{tmp_path}/out"
+    assert main(["analyse", "--text", f"{tmp_path}/raw", "--patterns", f"{tmp_path}/patterns.csv",
+                 "--out", out]) == 0
+    got = defaultdict(list)
+    for row in spark.read.parquet(f"{out}/answers.parquet").collect():
+        got[row.question].append(row.asDict())
+    asked = {"q1a": distributions.busy_duration_summary, "q1b": distributions.idle_duration_summary,
+             "q1c": distributions.solo_pattern_duration_summary,
+             "q2": distributions.pattern_count_summary, "q3": distributions.job_count_summary,
+             "q4a": distributions.job_time_summary, "q4b": usage.top_jobs, "q5": usage.idle_total,
+             "q6": usage.pattern_totals}
+    assert set(got) == set(asked)
+    shares = {r.pattern_id: r for r in usage.pattern_shares(spark, out).collect()}
+    for question, query in asked.items():
+        want = []
+        for row in query(spark, out).collect():
+            row = row.asDict()
+            if question == "q6" and row["pattern_id"] in shares:
+                row |= shares[row["pattern_id"]].asDict()
+            row["id"] = row.get("pattern_id", row.get("job_id"))
+            want.append({c: row.get(c) for c in got[question][0]} | {"question": question})
+        assert sorted(got[question], key=str) == sorted(want, key=str)
+    assert main(["q5", "--data", out, "--out", f"{tmp_path}/q5"]) == 0
+    assert main(["q7", "--index", f"{out}/combo_index", "--out", f"{tmp_path}/q7"]) == 0
+    report = [r.value for r in spark.read.text(f"{out}/report").collect()]
+    assert [r.value for r in spark.read.text(f"{tmp_path}/q5").collect()][0] in report
+
+
 def test_pattern_names(spark, tmp_path):
     (tmp_path / "patterns.csv").write_text("id;name\n0;posix read\n1;stdio write, shared\n")
     got = read_pattern_names(spark, str(tmp_path / "patterns.csv")).collect()
