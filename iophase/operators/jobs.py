@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from iophase.operators.phases import busy, per_job
 from iophase.operators.ranking import top_k_per_group
+from iophase.operators.usage import job_totals
 
 
 def job_activity(phases: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -53,6 +54,25 @@ def job_pattern_time(phases: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_phases"), F.sum("duration_us").alias("total_us")))
 
 
+def job_pattern_mix(phases: DataFrame) -> DataFrame:
+    """``job_id, pattern_id, total_us, time_pct, mix_pct`` for every pair active together.
+
+    ``time_pct`` is the share of the job's access time, which adds up to more than 100 where
+    patterns are active together; ``mix_pct`` is the share of the sum over all patterns. A
+    share of nothing is null. Ids missing from the dimensions count like others.
+    """
+    pairs = job_pattern_time(phases).select("job_id", "pattern_id", "total_us")
+    patterns = Window.partitionBy("job_id")
+
+    def share(of: Column) -> Column:
+        return F.when(of != 0, F.col("total_us") * F.lit(100.0) / of)
+
+    return (pairs.withColumn("_sum", F.sum("total_us").over(patterns))
+            .join(job_totals(phases).withColumnRenamed("total_us", "_time"), "job_id")
+            .select("job_id", "pattern_id", "total_us", share(F.col("_time")).alias("time_pct"),
+                    share(F.col("_sum")).alias("mix_pct")))
+
+
 def top_jobs_per_pattern(phases: DataFrame, patterns: DataFrame, k: int = 5) -> DataFrame:
     """For each known pattern, its k jobs with the most shared time."""
     totals = (job_pattern_time(phases)

@@ -7,7 +7,7 @@ the trace's length. Sums are exact 64-bit integers; hours and days are derived.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from iophase.functions import us_to_days, us_to_hours
@@ -43,6 +43,30 @@ def top_jobs_named(phases: DataFrame, jobs: DataFrame, k: int = 10) -> DataFrame
             .select("rank", "job_id", "job_name", "total_us").orderBy("rank"))
 
 
+def _site_and_month(name: Column) -> list[Column]:
+    """``site``, ``year`` and ``month`` of a log's path, ``site-year-run/year/month/day/log``."""
+    path = F.lower(F.regexp_replace(name, r"^\s+|\s+\z", ""))
+    parts = F.split(path, "/", -1)
+    year, month = F.get(parts, F.lit(1)), F.get(parts, F.lit(2))
+    dated = year.rlike(r"^[0-9]{4}\z") & month.rlike(r"^(0?[1-9]|1[0-2])\z")
+    return [F.when(F.instr(path, "-") > 0, F.substring_index(path, "-", 1)).alias("site"),
+            F.when(dated, year.try_cast("int")).alias("year"),
+            F.when(dated, month.try_cast("int")).alias("month")]
+
+
+def site_month_usage(phases: DataFrame, jobs: DataFrame) -> DataFrame:
+    """``site, year, month, n_jobs, total_us``: access time by where and when jobs ran.
+
+    Both come from the names of the jobs' logs. What a name does not tell is null, and so
+    are jobs without one, so the totals add up to those of all jobs.
+    """
+    names = jobs.select("job_id", "job_name").dropDuplicates(["job_id"])
+    named = job_totals(phases).join(names, "job_id", "left")
+    return (named.select(*_site_and_month(F.col("job_name")), "total_us")
+            .groupBy("site", "year", "month")
+            .agg(F.count("*").alias("n_jobs"), F.sum("total_us").alias("total_us")))
+
+
 def pattern_time(phases: DataFrame) -> DataFrame:
     """``pattern_id, n_phases, total_us`` for every id present, known or not."""
     return (per_pattern(phases, "duration_us").groupBy("pattern_id")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iophase.functions import id_count
+from iophase.functions import id_count, id_set
 from iophase.operators import distribution as dist
 from iophase.operators.phases import busy, idle, per_pattern
 from iophase.operators.usage import job_totals
@@ -96,6 +96,13 @@ def duration_by_pattern_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.summarize(phases, "duration_us", by=["npatterns"])
 
 
+def pattern_set_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busy phase durations summarized separately for each exact set of patterns."""
+    phases = busy(tables.phases(spark, data_dir))
+    return dist.summarize(phases.select(id_set("patterns").alias("pattern_set"), "duration_us"),
+                          "duration_us", by=["pattern_set"])
+
+
 # Measures read straight off each phase, for computing several distributions in
 # one pass: busy and idle durations, durations of phases with one pattern alone
 # (keyed by that pattern), and distinct patterns and jobs per busy phase.
@@ -233,3 +240,6 @@ PHASE_DISTRIBUTION_HISTOGRAMS_SQL = _labelled({
     "pattern_count": PATTERN_COUNT_HISTOGRAM_SQL,
     "job_count": JOB_COUNT_HISTOGRAM_SQL,
 }, "solo_duration")
+PATTERN_SET_DURATIONS_SQL = summary_sql(
+    "SELECT list_sort(list_distinct(patterns)) AS pattern_set, duration_us AS v FROM phases "
+    "WHERE len(patterns) > 0", key="pattern_set")

@@ -22,6 +22,10 @@ def top_jobs_named(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.top_jobs_named(tables.phases(spark, data_dir), tables.jobs(spark, data_dir))
 
 
+def site_month_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.site_month_usage(tables.phases(spark, data_dir), tables.jobs(spark, data_dir))
+
+
 def idle_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.idle_total(tables.phases(spark, data_dir))
 
@@ -65,6 +69,17 @@ FROM ({_JOB_TOTALS}) ORDER BY total_us DESC, job_id LIMIT 10"""
 TOP_JOBS_NAMED_SQL = f"""
 SELECT t.rank, t.job_id, j.job_name, t.total_us FROM ({TOP_JOBS_SQL}) t
 LEFT JOIN jobs j ON t.job_id = j.job_id"""
+SITE_MONTH_USAGE_SQL = f"""
+WITH named AS (
+  SELECT total_us, lower(regexp_replace(job_name, '^\\s+|\\s+$', '', 'g')) AS path
+  FROM ({_JOB_TOTALS}) LEFT JOIN jobs USING (job_id)),
+parts AS (SELECT *, split_part(path, '/', 2) AS y, split_part(path, '/', 3) AS m,
+  regexp_full_match(y, '[0-9]{{4}}') AND regexp_full_match(m, '0?[1-9]|1[0-2]') AS dated FROM named)
+SELECT CASE WHEN contains(path, '-') THEN split_part(path, '-', 1) END AS site,
+  CASE WHEN dated THEN CAST(y AS INTEGER) END AS year,
+  CASE WHEN dated THEN CAST(m AS INTEGER) END AS month,
+  count(*) AS n_jobs, CAST(sum(total_us) AS BIGINT) AS total_us
+FROM parts GROUP BY 1, 2, 3"""
 IDLE_TOTAL_SQL = """
 SELECT CAST(sum(duration_us) AS BIGINT) AS total_us,
        sum(duration_us) / 3600000000.0 AS total_hours,
