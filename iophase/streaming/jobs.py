@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from iophase.functions import is_busy
-from iophase.functions.time import MICROS_PER_DAY, idiv
+from iophase.functions import is_busy, trace_day
 from iophase.operators import combinations as C
 from iophase.operators.phases import per_pattern
 from iophase.operators.usage import with_units
@@ -64,20 +63,17 @@ def read_pattern_totals(spark: SparkSession, out_dir: str, patterns: DataFrame)
 
 def start_busy_idle_by_day(phases: DataFrame, out_dir: str,
                            available_now: bool = True) -> StreamingQuery:
-    """One-day tumbling windows of start time, updated as phases arrive.
+    """Phases and time per trace day, updated as phases arrive.
 
     Each batch stores all days, so readers need the last one only.
     """
     b = is_busy("patterns")
-    window = F.window(F.timestamp_micros("start_us"), "1 day")
-    rolled = (phases.select(window.alias("w"), b.alias("b"), "duration_us")
-              .groupBy("w").agg(
+    rolled = (phases.select(trace_day("start_us").alias("day"), b.alias("b"), "duration_us")
+              .groupBy("day").agg(
                   F.sum(F.when(F.col("b"), 1).otherwise(0)).cast("long").alias("n_busy"),
                   F.sum(F.when(F.col("b"), F.col("duration_us")).otherwise(0)).alias("busy_us"),
                   F.sum(F.when(~F.col("b"), 1).otherwise(0)).cast("long").alias("n_idle"),
-                  F.sum(F.when(~F.col("b"), F.col("duration_us")).otherwise(0)).alias("idle_us"))
-              .select(idiv(F.unix_micros(F.col("w.start")), F.lit(MICROS_PER_DAY))
-                      .cast("int").alias("day"), "n_busy", "busy_us", "n_idle", "idle_us"))
+                  F.sum(F.when(~F.col("b"), F.col("duration_us")).otherwise(0)).alias("idle_us")))
     table = BatchTable(phases.sparkSession, f"{out_dir}/days")
     return _start(rolled, out_dir, lambda df, bid: table.write(df, bid), "complete", available_now)
 

@@ -1,6 +1,11 @@
 """Approximate answers stay within their stated bounds of the exact ones."""
 
-from iophase.operators.approx import approx_active_jobs_by_day
+import random
+
+from iophase.operators.approx import approx_active_jobs_by_day, approx_top_jobs
+from iophase.operators.daily_sketches import (
+    add_to_summaries, daily_sketches, quartiles_by_range, read_summaries,
+)
 from iophase.plans import approx, calendar, usage
 from tests.oracle import duck
 
@@ -57,3 +62,46 @@ def test_top_jobs_bounds(spark, small_dir):
         assert totals[r.job_id] >= t10 - 0.002 * g
     must = {j for j, t in totals.items() if t > t10 + 0.002 * g}
     assert must <= {r.job_id for r in got}
+
+
+def test_top_jobs_in_crowded_groups(spark):
+    rng = random.Random(8)
+    rows = spark.createDataFrame(
+        [([1], [rng.randint(0, 3000), rng.randint(0, 40)], rng.randint(-5, 100)) for _ in range(4000)],
+        "patterns array<int>, jobs array<bigint>, duration_us bigint")
+    totals = {}
+    for _, jobs, us in rows.collect():
+        for job in set(jobs):
+            totals[job] = totals.get(job, 0) + us
+    tenth = sorted(totals.values())[-10]
+    for groups in (7, 64, 1 << 16):
+        found = approx_top_jobs(rows, groups=groups).collect()
+        assert len(found) == 10 and all(totals[r.job_id] == r.total_us_approx for r in found)
+        assert min(r.total_us_approx for r in found) >= tenth - 0.002 * sum(totals.values())
+    assert approx_top_jobs(rows.where("false")).count() == 0
+    assert approx_top_jobs(rows.limit(1)).count() <= 2
+
+
+def test_quartiles_of_any_range_of_days(spark, small_dir, scratch):
+    days = {}
+    for r in duck(small_dir, "SELECT start_us // 86400000000 AS d, duration_us AS v FROM phases "
+                             "WHERE len(patterns) > 0").itertuples():
+        days.setdefault(r.d, []).append(r.v)
+    found = approx.duration_quantiles_by_range(spark, small_dir, table_dir=f"{scratch}/days").collect()
+    assert {(r.first_day, r.last_day) for r in found} == {(d - 29, d) for d in days}
+    stored = read_summaries(spark, f"{scratch}/days")
+    ranges = [(0, 400), (3, 3), (-5, -1), (min(days), min(days))]
+    for r in found + quartiles_by_range(stored, ranges).collect():
+        values = [v for d in range(r.first_day, r.last_day + 1) for v in days.get(d, [])]
+        assert r.n == len(values)
+        for p, x in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            assert _rank_ok(values, x, p) if values else x is None
+
+
+def test_later_phases_join_the_sketches_of_earlier_ones(spark, small_dir, scratch):
+    phases = spark.read.parquet(f"{small_dir}/phases.parquet")
+    early = phases.where("start_us % 2 = 0")
+    for batch, rows in (("a", early), ("b", phases.where("start_us % 2 = 1")), ("b", phases)):
+        add_to_summaries(rows, f"{scratch}/days", batch)
+    whole = quartiles_by_range(daily_sketches(phases), [(0, 400)]).first()
+    assert quartiles_by_range(read_summaries(spark, f"{scratch}/days"), [(0, 400)]).first().n == whole.n
