@@ -18,6 +18,7 @@ ORDERS = (1, 2, 3, 4)
 _LIMIT = 12.0
 _STEPS = 33
 _BLOCK = 1 << 20
+_AT_ONCE = 1 << 17
 _PRIOR = 0.3
 _ROUNDS = 3
 
@@ -227,7 +228,9 @@ class Scorer:
             new = np.flatnonzero(self.recent_codes[slot] != part)
             if len(new):
                 first, _, which = distinct(part[new])
-                score[new] = self.of_codes(part[new[first]])[which]
+                codes_of = part[new[first]]
+                score[new] = np.concatenate([self.of_codes(codes_of[a: a + _AT_ONCE]) for a in
+                                             range(0, len(codes_of), _AT_ONCE)])[which]
                 self.recent_codes[slot[new]] = part[new]
                 self.recent[slot[new]] = score[new]
             scores[k: k + _BLOCK] = score

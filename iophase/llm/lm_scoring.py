@@ -18,14 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from iophase.llm import context_mixing
-from iophase.llm.tokens import chunks, texts_of, word_hashes
+from iophase.llm.tokens import chunks, give_back, texts_of, word_hashes
 from iophase.session import run_folder
 
 BLOCK_BYTES = 32 << 20
 #: A block with more different byte sequences than this reports them in several parts.
-HELD_CODES = 4 << 20
+HELD_CODES = 2 << 20
 #: So many different byte sequences of a block are learned from at a time.
-CODES_AT_ONCE = 1 << 20
+CODES_AT_ONCE = 1 << 19
 _GATHERED = "block int, is_word boolean, name bigint, n bigint"
 
 
@@ -93,6 +93,8 @@ def _learn_mixer(own: pa.Table, known: pa.Table) -> pa.Table:
         mixer.values += (one.values - mixer.values) * told / np.maximum(seen + told, 1)
         seen += told
     at = np.flatnonzero(seen)
+    del counts
+    give_back()
     return pa.table({"at": pa.array(at, pa.int32()), "value": mixer.values[at], "seen": seen[at]})
 
 

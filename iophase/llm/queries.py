@@ -20,7 +20,7 @@ from iophase.llm.nearest import quantized, top_matches
 from iophase.llm.packing import pack_documents
 from iophase.llm.periodic_runs import find_loops
 from iophase.llm.repeated_text import remove_repeats
-from iophase.llm.sentencepiece_codec import with_decoded_text, with_token_ids
+from iophase.llm.sentencepiece_codec import with_round_trip
 from iophase.llm.sharding import shard_rows
 from iophase.llm.url_filter import Rule, judge_urls
 from iophase.sources.tables import read_table
@@ -61,11 +61,10 @@ def token_round_trip(spark: SparkSession, data_dir: str,
     """Token ids of every document and the text they decode to, as digests."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE)
     docs = documents(spark, data_dir).select("doc_id", "text")
-    encoded = with_token_ids(docs, model).select("doc_id", "ids")
-    return with_decoded_text(encoded, model).select(
+    return with_round_trip(docs, model).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from iophase.llm.runs import NewKeys, SharedKeys
-from iophase.llm.tokens import byte_values, chunks, mix, prefix_hashes, texts_of
+from iophase.llm.tokens import byte_values, chunks, mix, prefix_hashes, slices, texts_of
 from iophase.session import run_folder
 
 GRAM = 64
@@ -326,7 +326,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         span = pa.struct([("low", pa.int32()), ("high", pa.int32())])
         kind = pa.struct([("text", pa.string()), ("kept", pa.binary()), ("spans", pa.list_(span))])
-        for column, wanted in batches:
+        for column, wanted in (pair for column, wanted in batches
+                               for pair in zip(slices([column]), slices([wanted]), strict=True)):
             out = []
             for text, spans in zip(column.cast(pa.binary()).to_pylist(), wanted.to_pylist(),
                                    strict=True):

@@ -17,9 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from iophase.llm.tokens import slices
+
 BLANK = "▁"
-CACHED_WORDS = 500_000
-CHUNK_CHARS = 1 << 20
+#: Merged words that a worker remembers, about 80 MB.
+CACHED_WORDS = 300_000
+CHUNK_CHARS = 1 << 19
 _NEVER = np.iinfo(np.int64).max
 _SLOT_BITS = 20
 _WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
@@ -69,6 +72,10 @@ class Codec:
         self.pair_ids = np.array([i for _, i in pairs] + [0])
         self.pair_ranks = np.append(order[self.pair_ids[:-1]], _NEVER)
 
+        # Letters that stand side by side in some piece, and the end of the list.
+        self.neighbours = np.array(sorted({self.symbols[a] << 32 | self.symbols[b] for p in plain
+                                           for a, b in zip(p, p[1:], strict=False)}) + [_NEVER])
+
         slot = _slot(self.pair_keys[:-1])
         self.slots = np.full(1 << _SLOT_BITS, len(pairs))
         self.slots[slot] = np.where(np.bincount(slot)[slot] == 1, np.arange(len(pairs)), -1)
@@ -160,7 +167,15 @@ class Codec:
         symbols = np.array([self.letters.get(chr(c), self.n_symbols + c)
                             for c in letters.tolist()], np.int64)[at]
         sizes = np.array([len(w) for w in words])
-        merged, sizes = self.merge(symbols, sizes)
+        # No merge crosses two letters that no piece has side by side. Cut there, text without
+        # blanks takes few rounds, too.
+        keys = symbols[:-1] << 32 | symbols[1:]
+        cut = np.append(self.neighbours[np.searchsorted(self.neighbours, keys)] != keys, True)
+        cut[np.cumsum(sizes) - 1] = True
+        ends = np.flatnonzero(cut) + 1
+        parts = np.searchsorted(ends, np.cumsum(sizes) - sizes, side="right")
+        merged, sizes = self.merge(symbols, np.diff(ends, prepend=0))
+        sizes = np.add.reduceat(sizes, parts)
         if merged.max() >= len(self.pieces):
             merged, sizes = self._spell(merged, sizes)
         first = len(self.known)
@@ -258,6 +273,32 @@ def with_token_ids(docs: DataFrame, model_file: str, text: str | Column = "text"
     return docs.withColumn(name, encode(text))
 
 
+def with_round_trip(docs: DataFrame, model_file: str, text: str | Column = "text",
+                    ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Add both the token ids of each text and the text that they decode to, in one step.
+
+    As ``with_token_ids`` and ``with_decoded_text``, but each task needs one worker only.
+    """
+    model = _shared_model(docs, model_file)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in slices(batches):
+            codec = _codec(model.value)
+            flat, counts = codec.encode(batch.to_pylist())
+            ends = np.append(0, np.cumsum(counts)).astype(np.int32)
+            texts = pa.array((codec.decode(flat[a:b].tolist())
+                              for a, b in zip(ends[:-1], ends[1:], strict=True)), pa.string())
+            yield pa.StructArray.from_arrays(
+                [pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), texts],
+                names=["ids", "decoded"])
+
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (ids, decoded)]
+    column = F.col(text) if isinstance(text, str) else text
+    return docs.select(*kept, both(column).alias("_both")).select(
+        *kept, F.col("_both.ids").alias(ids), F.col("_both.decoded").alias(decoded))
+
+
 def with_decoded_text(docs: DataFrame, model_file: str, ids: str | Column = "ids",
                       name: str = "text") -> DataFrame:
     """Add the text of each array of token ids; null for a null array."""

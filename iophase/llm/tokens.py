@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+#: Texts are handled in runs of about this size; a task needs some hundred times as much.
+CHUNK_BYTES = 1 << 18
 _ODD = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -47,6 +49,25 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [v or b"" for v in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+@lru_cache(maxsize=1)
+def _trim():
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda pad: None)
+
+
+def give_back() -> None:
+    """Return freed memory to the system: workers live on, and others may need it."""
+    pa.default_memory_pool().release_unused()
+    _trim()(0)
+
+
+def slices(batches: Iterable, rows: int = 1000) -> Iterator:
+    """The same rows in smaller batches, so that results are handed on sooner."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+        give_back()
+
+
 def chunks(texts: Iterable[bytes], size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
     """Runs of whole texts of about ``size`` bytes; a longer text is alone."""
     held, total = [], 0
@@ -58,6 +79,8 @@ def chunks(texts: Iterable[bytes], size: int = CHUNK_BYTES) -> Iterator[list[byt
         total += len(text)
     if held:
         yield held
+    del held
+    give_back()
 
 
 def _lower_values() -> np.ndarray:

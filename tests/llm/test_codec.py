@@ -4,7 +4,9 @@ import random
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from iophase.llm.sentencepiece_codec import Codec, with_decoded_text, with_token_ids
+from iophase.llm.sentencepiece_codec import (
+    Codec, with_decoded_text, with_round_trip, with_token_ids,
+)
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -34,6 +36,15 @@ def test_ids_equal_the_library(pair):
         at += n
 
 
+def test_long_text_without_blanks(pair):
+    codec, library = pair
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789+/", k=72_000)),
+             "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(20_000)), "the" * 20_000]
+    for text in texts:
+        assert codec.encode([text])[0].tolist() == library.encode(text)
+
+
 def test_any_ids_decode_like_the_library(pair):
     codec, library = pair
     rng = random.Random(4)
@@ -47,6 +58,10 @@ def test_round_trip_of_odd_rows(odd_docs, no_docs):
         ids = with_token_ids(docs, MODEL).withColumnRenamed("text", "before")
         return with_decoded_text(ids, MODEL)
 
+    both = {(r["doc_id"], r["text"]): (r["ids"], r["decoded"])
+            for r in with_round_trip(odd_docs, MODEL).collect()}
+    assert both == {(r["doc_id"], r["before"]): (r["ids"], r["text"])
+                    for r in there_and_back(odd_docs).collect()}
     rows = there_and_back(odd_docs).collect()
     assert len(rows) == 13
     assert all(r["text"] == (r["before"] or "") for r in rows)
