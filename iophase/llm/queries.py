@@ -88,13 +88,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without strings of 400 bytes that occur elsewhere."""
+    """What is left of every document without strings of 400 bytes that occur elsewhere.
+
+    ``text`` is that rest, less characters that were cut in half.
+    """
     cut = remove_repeats(documents(spark, data_dir).select("doc_id", "text"), 400,
                          keep_first=False)
     return cut.select("doc_id", "n_bytes",
                       (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       F.size("spans").cast("bigint").alias("n_spans"),
-                      F.sha2("kept", 256).alias("kept_sha256"))
+                      F.sha2("kept", 256).alias("kept_sha256"), "text")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
