@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from iophase.operators import calendar, periods
+from iophase.operators import calendar, merged_trace, periods
+from iophase.session import run_folder
 from iophase.sources import tables
+from iophase.sources.ingest import PHASE_COLUMNS, write_phase_table
 
 
 def busy_idle_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +35,19 @@ def idle_gap_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.idle_gap_by_day(tables.phases(spark, data_dir))
 
 
+def trace_merge_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge overlapping runs into one trace; ``out_dir`` then serves as a data folder."""
+    path = tables.table_path(out_dir or run_folder(spark, "merged-trace"), "phases")
+    write_phase_table(merged_trace.merged_trace(tables.phases(spark, data_dir)), path)
+    return tables.read_table(spark, path.removesuffix("/phases.parquet"), "phases").select(
+        *PHASE_COLUMNS)
+
+
+def storage_load_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the storage is busiest, from the merged trace."""
+    return merged_trace.load_by_hour(trace_merge_sources(spark, data_dir))
+
+
 # DuckDB statements of the same questions, used by the tests.
 _DAY = "CAST(start_us // 86400000000 AS INTEGER)"
 BUSY_IDLE_BY_DAY_SQL = f"""
