@@ -11,6 +11,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from iophase.llm.near_texts import near_clusters
+
+#: Characters of text in a group, where near copies are looked for.
+CHARS_PER_GROUP = 1 << 25
 _PLACED = ("doc_id bigint, part int, part_start bigint, length bigint, "
            "bin_id bigint, bin_start bigint")
 
@@ -48,7 +52,7 @@ def best_fit(lengths: Sequence[int], sources: Sequence, clusters: Sequence,
 
 def pack_documents(docs: DataFrame, length: Column, capacity: int,
                    source: str | Column = "source", cluster: Column | None = None,
-                   rows_per_group: int = 8192) -> DataFrame:
+                   rows_per_group: int = 8192, text: Column | None = None) -> DataFrame:
     """Place every document into bins of ``capacity``; one row per placed part.
 
     Returns ``doc_id``, ``part``, ``part_start`` (where the part begins in its document),
@@ -59,22 +63,31 @@ def pack_documents(docs: DataFrame, length: Column, capacity: int,
     once each. Other columns are not returned.
 
     Bins are filled within groups of about ``rows_per_group`` documents dealt by hash, so
-    a large source or cluster spreads over all groups and memory stays bounded.
+    a large source or cluster spreads over all groups and memory stays bounded. Given
+    ``text``, clusters are found there instead: texts linked by 80% common 5-word shingles.
+    Documents of different groups share no bin, so their texts need no comparison.
     """
     cluster = F.lit(None) if cluster is None else cluster
     size = F.greatest(F.coalesce(length, F.lit(0)), F.lit(0)).cast("bigint")
     items = docs.select(F.col("doc_id").cast("string").alias("doc_id"), size.alias("_n"),
                         (F.col(source) if isinstance(source, str) else source)
                         .cast("string").alias("_source"),
-                        cluster.cast("string").alias("_cluster"))
-    n_groups = max(1, math.ceil(docs.count() / rows_per_group))
+                        cluster.cast("string").alias("_cluster"),
+                        *([] if text is None else [text.cast("binary").alias("_text")]))
+    chars = F.lit(0) if text is None else F.coalesce(F.sum(F.char_length(text)), F.lit(0))
+    rows, chars = docs.agg(F.count("*"), chars).first()
+    n_groups = max(1, math.ceil(rows / rows_per_group), math.ceil(chars / CHARS_PER_GROUP))
     items = items.withColumn("_group", F.pmod(
         F.xxhash64("doc_id", "_n", "_cluster"), F.lit(n_groups)))
 
+    by_text = text is not None
+
     def pack(key: tuple[Any, ...], group: pd.DataFrame) -> pd.DataFrame:
         parts = []
+        copies = (near_clusters(t or b"" for t in group["_text"]) if by_text
+                  else group["_cluster"])
         for doc_id, n, src, copy in zip(group["doc_id"], group["_n"], group["_source"],
-                                        group["_cluster"], strict=True):
+                                        copies, strict=True):
             number = None if pd.isna(doc_id) else int(doc_id)
             parts += [(min(capacity, n - s), number, k, s, src, copy)
                       for k, s in enumerate(range(0, n, capacity) or [0])]

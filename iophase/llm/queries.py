@@ -77,14 +77,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Documents linked by 80% common 5-word shingles, in any case, never share a sequence.
     """
-    docs = documents(spark, data_dir)
-    groups = similar_groups(docs.select(row_key().alias("doc_id"), F.lower("text").alias("text")),
-                            words=5, percent=80)
-    clusters = groups.select(F.col("doc_id").alias("_row"), "component_id").distinct()
-    rows = docs.select("doc_id", "source", F.char_length("text").alias("n_chars"),
-                       row_key().alias("_row"))
-    return pack_documents(rows.join(clusters, "_row", "left"), F.col("n_chars"), SEQUENCE_CHARS,
-                          cluster=F.col("component_id"))
+    return pack_documents(documents(spark, data_dir), F.char_length("text"), SEQUENCE_CHARS,
+                          text=F.lower("text"))
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
