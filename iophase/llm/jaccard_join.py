@@ -34,7 +34,10 @@ MORE_SEGMENTS = 1 / 3
 #: 64-bit words of the sketch that whole pairs are compared by. It tells sets of up to about
 #: 2,000 shingles apart; larger ones are more often left to the comparison of full sets.
 SKETCH_WORDS = 32
-_KEYS = "key bigint, value bigint, n int, spare int"
+_KEYS = "key bigint, value bigint, n int, row bigint"
+#: Bits that join keys leave at 0, as shuffled rows take most of the join's disk. Different
+#: segments with the same key cost comparisons, not results.
+_CUT = np.uint64(16)
 _BITS = [f"bits{i}" for i in range(SKETCH_WORDS)]
 _SEED = np.uint64(0xD6E8FEB86659FD93)
 
@@ -84,7 +87,7 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndar
         spare = alike - 1 - (count - len(held))
         if spare < 0:
             found = np.append(found, mix(np.delete(names, held)[alike - 1:]))
-        keys.append(found)
+        keys.append(found >> _CUT << _CUT)
         spares.append(np.full(len(found), 2 * max(spare, 0) + band % 2))
     return np.concatenate(keys), np.concatenate(spares)
 
@@ -97,14 +100,14 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketches(words: int):
-    """Rows (set, bits0, bits1, ...) from rows (set, text)."""
+    """Rows (set, n, bits0, bits1, ...) from rows (set, text); n is the set's size."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [parity_sketch(shingles) for texts in chunks(texts_of(batch))
+            found = [[len(shingles), *parity_sketch(shingles)] for texts in chunks(texts_of(batch))
                      for shingles in shingle_sets(texts, words)]
-            bits = np.array(found, np.int64).reshape(-1, SKETCH_WORDS)
+            bits = np.array(found, np.int64).reshape(-1, 1 + SKETCH_WORDS)
             yield pa.record_batch([batch.column("set"), *map(pa.array, bits.T.copy())],
-                                  ["set", *_BITS])
+                                  ["set", "n", *_BITS])
     return emit
 
 
@@ -116,31 +119,32 @@ def may_be_similar(percent: int) -> Column:
 
 
 def _keys(words: int, percent: int):
-    """Rows (segment, set, -size, spare), and (set, doc_id, size, 0) once per document."""
+    """Rows (segment, set, -1 - spare, 0), and (set, doc_id, size, row) once per document."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
         for batch in batches:
             ids, at = batch.column("doc_id").to_pylist(), 0
+            own = batch.column("row").to_pylist()
             for texts in chunks(texts_of(batch)):
                 parts = []
                 for shingles in shingle_sets(texts, words):
                     name, size = set_id(shingles), len(shingles)
-                    parts.append(([name], [ids[at]], [size], [0]))
+                    parts.append(([name], [ids[at]], [size], [own[at]]))
                     at += 1
                     if size and name not in sent:
                         found, spare = sketch_keys(shingles, percent)
                         parts.append((found.view(np.int64), np.full(len(found), name),
-                                      np.full(len(found), -size), spare))
+                                      -1 - spare, np.zeros(len(found), np.int64)))
                         if len(sent) < 1_000_000:
                             sent.add(name)
                 yield _rows(*map(np.concatenate, zip(*parts, strict=True)))
     return emit
 
 
-def _rows(key: np.ndarray, value: np.ndarray, n: np.ndarray, spare: np.ndarray) -> pa.RecordBatch:
+def _rows(key: np.ndarray, value: np.ndarray, n: np.ndarray, row: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(key, pa.int64()), pa.array(value, pa.int64()),
-                            pa.array(n, pa.int32()), pa.array(spare, pa.int32())],
-                           ["key", "value", "n", "spare"])
+                            pa.array(n, pa.int32()), pa.array(row, pa.int64())],
+                           ["key", "value", "n", "row"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +213,7 @@ def telling(shared: DataFrame) -> DataFrame:
             .withColumn("_place", F.row_number().over(own.orderBy(F.desc("crowd"), "key")))
             .withColumn("weight", F.sum("crowd").over(own))
             .where(F.col("_place") > F.floor(F.col("spare") / 2))
-            .select("key", "set", "n", "weight"))
+            .select("key", "set", "weight"))
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -219,8 +223,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     (A-Z) and separated by white space. Returns ``doc_id``, ``n_shingles`` and
     ``component_id``, the least ``doc_id`` reachable over links. A text with fewer words
     than a shingle is one shingle; null texts and texts without words are linked with
-    nothing. Null ids count as the least. Repeated rows are returned as often as given,
-    other columns not at all.
+    nothing. Null ids count as the least; rows that share an id, or have none, are still
+    compared by their own texts. Repeated rows are returned as often as given, other columns
+    not at all.
 
     Documents with equal sets are one node. Each node is first compared with the central
     node it shares most segments with; only nodes of one segment that are not connected
@@ -230,20 +235,20 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     folder = run_folder(spark, "similar-groups")
     least = -(2**63)
     rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(least)).alias("doc_id"),
-                       "text")
+                       "text", F.xxhash64("doc_id", "text").alias("row"))
     found = (rows.mapInArrow(_keys(words, percent), _KEYS).repartition("key")
              .sortWithinPartitions("key", "value").mapInArrow(_shared, _KEYS))
     found.write.parquet(f"{folder}/found")
     found = spark.read.schema(_KEYS).parquet(f"{folder}/found")
     members = found.where("n >= 0").select(F.col("key").alias("set"),
-                                           F.col("value").alias("doc_id"), "n")
+                                           F.col("value").alias("doc_id"), "n", "row")
     shared = telling(found.where("n < 0").select(
-        "key", F.col("value").alias("set"), (-F.col("n")).alias("n"), "spare"))
+        "key", F.col("value").alias("set"), (-1 - F.col("n")).alias("spare")))
     shared.write.parquet(f"{folder}/shared")
     shared = spark.read.schema(shared.schema).parquet(f"{folder}/shared")
     near = shared.select("set").distinct()
-    first = members.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(near, "set")
-    texts = rows.join(first, "doc_id").select("set", "text")
+    first = members.groupBy("set").agg(F.min("row").alias("row")).join(near, "set")
+    texts = rows.join(first, "row").select("set", "text")
 
     pivots = shared.groupBy("key").agg(
         F.max(F.struct("weight", "set"))["set"].alias("pivot"))
@@ -254,13 +259,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     groups = components(links)
 
     placed = (shared.join(groups, shared["set"] == groups["node"], "left")
-              .select("key", "set", "n", F.coalesce("component", "set").alias("component")))
+              .select("key", "set", F.coalesce("component", "set").alias("component")))
     split = (placed.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b"))
              .where("_a != _b").select("key"))
     placed.join(split, "key").write.parquet(f"{folder}/undecided")
     undecided = spark.read.schema(placed.schema).parquet(f"{folder}/undecided")
     sketches = (texts.join(undecided.select("set").distinct(), "set")
-                .mapInArrow(_sketches(words), ", ".join(f"{c} bigint" for c in ["set", *_BITS])))
+                .mapInArrow(_sketches(words), ", ".join(f"{c} bigint" for c in ["set", "n", *_BITS]))
+                .dropDuplicates(["set"]))
     undecided.join(sketches, "set").write.parquet(f"{folder}/sketched")
     sketched = spark.read.parquet(f"{folder}/sketched")
     pairs = (sketched.alias("x").join(sketched.alias("y"), "key")

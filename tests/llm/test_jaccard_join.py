@@ -5,6 +5,7 @@ import numpy as np
 
 from iophase.llm.components import components
 from iophase.llm.jaccard_join import parity_sketch, similar, similar_groups, sketch_keys
+from iophase.llm.near_texts import near_clusters
 
 
 def brute_force(rows, words, percent):
@@ -54,6 +55,33 @@ def test_groups_equal_brute_force(spark):
         assert got == brute_force(rows, words, percent)
 
 
+def test_clusters_within_a_task_equal_brute_force():
+    rows = near_copies()
+    # Made-up texts that are unlike but for one passage, so that they share join keys.
+    common = " ".join(f"c{i}" for i in range(60))
+    rows += [(len(rows) + k, f"{common} " + " ".join(f"{k}x{i}" for i in range(40))) for k in range(80)]
+    rows += [(len(rows), None), (len(rows) + 1, " ")]
+    for words, percent in ((4, 85), (5, 80)):
+        found = near_clusters([(t or "").encode() for _, t in rows], words, percent)
+        least = {}
+        for (doc_id, _), cluster in zip(rows, found, strict=True):
+            least.setdefault(cluster, doc_id)
+        got = [doc_id if c is None else least[c] for (doc_id, _), c in zip(rows, found, strict=True)]
+        assert got == [group for _, _, group in brute_force(rows, words, percent)]
+    assert near_clusters([]) == [] and near_clusters([b"", b" "]) == [None, None]
+
+
+def test_rows_with_missing_or_shared_ids_keep_their_links(spark):
+    words = [f"w{i}" for i in range(90)]
+    near = [" ".join([*words[:k * 7], f"edit{k}", *words[k * 7 + 1:]]) for k in range(12)]
+    other = [" ".join(f"{k}y{i}" for i in range(30)) for k in range(12)]
+    for doc_id in (None, 7):
+        docs = spark.createDataFrame([(doc_id, t) for t in near + other] + [(k, t) for k, t in (
+            (-5, near[0]), (-4, near[3] + " more"))], "doc_id bigint, text string")
+        got = similar_groups(docs).where("n_shingles > 26").collect()
+        assert len(got) == 14 and len({r["component_id"] for r in got}) == 1
+
+
 def test_similar_sets_share_a_key_they_do_not_spare():
     """Whatever the order in which segments are spared, as long as it is the same for all."""
     rng = np.random.default_rng(3)
