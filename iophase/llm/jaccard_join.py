@@ -248,7 +248,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     shared = spark.read.schema(shared.schema).parquet(f"{folder}/shared")
     near = shared.select("set").distinct()
     first = members.groupBy("set").agg(F.min("row").alias("row")).join(near, "set")
-    texts = rows.join(first, "row").select("set", "text")
+    # Written, as three steps read them: else each would shuffle the texts of all documents.
+    rows.join(first, "row").select("set", "text").write.parquet(f"{folder}/texts")
+    texts = spark.read.schema("set bigint, text string").parquet(f"{folder}/texts")
 
     pivots = shared.groupBy("key").agg(
         F.max(F.struct("weight", "set"))["set"].alias("pivot"))
