@@ -10,48 +10,56 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from iophase.functions import MICROS_PER_HOUR, idiv, is_busy
-from iophase.operators.periods import STRETCH_US, covering, merged_periods
+from iophase.operators.periods import STRETCH_US, covering
 from iophase.session import run_folder
 
 _KINDS = ("patterns", "jobs", "days")
 
 
-def _activity(phases: DataFrame) -> DataFrame:
-    """``id, start_us, end_us``: when each pattern, job and day id is active, and any phase.
+def _segments(phases: DataFrame, stretch_us: int) -> DataFrame:
+    """The time between changes, within stretches: what is active from start to end.
 
-    ``id`` tells the kind apart. Every end of such a period is a moment of change.
+    Phases are shuffled once, to the stretches that they cover; all else happens there.
     """
-    def named(kind: str, values: Column) -> Column:
-        return F.transform(values, lambda value: F.struct(
-            F.lit(kind).alias("kind"), value.cast("bigint").alias("value")))
-
-    always = named("any", F.array(F.lit(0)))
-    lists = [named(kind, F.col(kind)) for kind in _KINDS]
-    ids = F.when(is_busy(), F.array_distinct(F.concat(always, *lists))).otherwise(always)
-    rows = covering(phases).select(F.explode(ids).alias("id"), "start_us", "end_us")
-    return merged_periods(rows, "id")
-
-
-def _segments(activity: DataFrame, stretch_us: int) -> DataFrame:
-    """The time between changes, within stretches: what is active from start to end."""
+    covered = covering(phases)
     first = idiv(F.col("start_us"), stretch_us)
     last = idiv(F.col("end_us") - 1, stretch_us)
-    parts = activity.select("id", "start_us", "end_us", F.explode(F.sequence(first, last)).alias("stretch"))
+    lists = [F.when(is_busy(), F.array_compact(kind)).otherwise(F.slice(kind, 1, 0)).alias(kind)
+             for kind in _KINDS]
+    parts = covered.select("start_us", "end_us", *lists,
+                           F.explode(F.sequence(first, last)).alias("stretch")).repartition("stretch")
     begin = F.greatest("start_us", F.col("stretch") * stretch_us)
     end = F.least("end_us", (F.col("stretch") + 1) * stretch_us)
     in_order = Window.partitionBy("stretch").orderBy("t")
-    moments = (parts.select("stretch", "id", begin.alias("from"),
-                            F.explode(F.array(begin, end)).alias("t"))
+    rows = ["stretch", "from", "to", *_KINDS]
+    moments = (parts.select("stretch", begin.alias("from"), end.alias("to"), *_KINDS)
+               .select("*", F.explode(F.array("from", "to")).alias("t"))
                .withColumn("place", F.dense_rank().over(in_order)))
-    cuts = moments.groupBy("stretch", "place").agg(F.first("t").alias("start_us")).withColumn(
-        "end_us", F.lead("start_us").over(Window.partitionBy("stretch").orderBy("place")))
-    active = (moments.groupBy("stretch", "id", "from")
-              .agg(F.min("place").alias("low"), F.max("place").alias("high"))
-              .select("stretch", "id", F.explode(F.sequence("low", F.col("high") - 1)).alias("place")))
-    lists = [F.sort_array(F.collect_list(F.when(F.col("id.kind") == kind, F.col("id.value"))))
-             .alias(kind) for kind in _KINDS]
-    return (active.groupBy("stretch", "place").agg(*lists).join(cuts, ["stretch", "place"])
-            .select("stretch", "start_us", "end_us", *_KINDS))
+    active = (moments.groupBy(*rows).agg(F.min("place").alias("low"), F.max("place").alias("high"))
+              .select("*", F.explode(F.sequence("low", F.col("high") - 1)).alias("place")))
+    found = active.groupBy("stretch", "place").agg(
+        F.max(F.when(F.col("place") == F.col("low"), F.col("from"))).alias("_from"),
+        F.max(F.when(F.col("place") == F.col("high") - 1, F.col("to"))).alias("_to"),
+        *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(kind)))).alias(kind) for kind in _KINDS])
+    # Where nothing begins, something has just ended, and the other way round.
+    by_place = Window.partitionBy("stretch").orderBy("place")
+    return found.select("stretch", F.coalesce("_from", F.lag("_to").over(by_place)).alias("start_us"),
+                        F.coalesce("_to", F.lead("_from").over(by_place)).alias("end_us"), *_KINDS)
+
+
+def _continues(before: Column) -> Column:
+    """Whether a row goes on from the state ``before`` it."""
+    return (before["end_us"].eqNullSafe(F.col("start_us"))
+            & before["patterns"].eqNullSafe(F.col("patterns"))
+            & before["jobs"].eqNullSafe(F.col("jobs")))
+
+
+def _joined(rows: DataFrame, *by: str) -> DataFrame:
+    """One row for all ``rows`` of a merged phase."""
+    return rows.groupBy(*by).agg(
+        F.max("end_us").alias("end_us"), F.first("patterns").alias("patterns"),
+        F.first("jobs").alias("jobs"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("days")))).alias("days"))
 
 
 def merged_trace(phases: DataFrame, stretch_us: int = STRETCH_US) -> DataFrame:
@@ -62,38 +70,44 @@ def merged_trace(phases: DataFrame, stretch_us: int = STRETCH_US) -> DataFrame:
     it. Phases without a positive duration cover nothing; repeated rows change nothing, and
     merging a merged trace gives the same one.
 
-    Time is cut into stretches, each handled by one task; only the first and last moments of
+    Time is cut into stretches, each handled by one task; only the first and last phases of
     stretches are compared across tasks.
     """
     spark = phases.sparkSession
-    folder = run_folder(spark, "segments")
-    _segments(_activity(phases), stretch_us).write.parquet(folder)
-    segments = spark.read.parquet(folder)
-
     state = F.struct("end_us", "patterns", "jobs")
     within = Window.partitionBy("stretch").orderBy("start_us")
-    # One row per stretch: how it ends, for comparison with how the next one begins.
-    ends = segments.groupBy("stretch").agg(F.max_by(state, "start_us").alias("_before"))
-    ends = ends.select((F.col("stretch") + 1).alias("stretch"), "_before")
-    before = F.coalesce(F.lag(state).over(within), F.col("_before"))
-    changed = ~(before["end_us"].eqNullSafe(F.col("start_us"))
-                & before["patterns"].eqNullSafe(F.col("patterns"))
-                & before["jobs"].eqNullSafe(F.col("jobs")))
-    marked = segments.join(ends, "stretch", "left").withColumn(
-        "_first", F.max(F.when(changed, F.col("start_us"))).over(within))
-    latest = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    begun = (marked.groupBy("stretch").agg(F.max("_first").alias("_last"))
-             .select("stretch", F.max("_last").over(latest).alias("_begun")))
-    whole = (marked.join(begun, "stretch")
-             .groupBy(F.coalesce("_first", "_begun").alias("start_us"))
-             .agg(F.max("end_us").alias("end_us"), F.first("patterns").alias("patterns"),
-                  F.first("jobs").alias("jobs"),
-                  F.array_sort(F.array_distinct(F.flatten(F.collect_set("days")))).alias("days")))
+    begins = F.when(~_continues(F.lag(state).over(within)), F.col("start_us"))
+    runs = _joined(_segments(phases, stretch_us).withColumn("_new", begins)
+                   .withColumn("_start", F.max("_new").over(within)), "stretch", "_start")
+    folder = run_folder(spark, "merged-stretches")
+    runs.withColumnRenamed("_start", "start_us").write.parquet(folder)
+    runs = spark.read.parquet(folder)
+
+    # One row per stretch: how it begins and ends, and whether it goes on from the one before.
+    edges = runs.groupBy("stretch").agg(
+        F.min_by(F.struct("start_us", "patterns", "jobs"), "start_us").alias("_top"),
+        F.max("start_us").alias("_last"), F.max_by(state, "start_us").alias("_state"))
+    before = edges.select((F.col("stretch") + 1).alias("stretch"), F.col("_state").alias("_before"))
+    edges = (edges.select("stretch", "_top.*", "_last").join(before, "stretch", "left")
+             .select("stretch", F.col("start_us").alias("_first"), "_last",
+                     _continues(F.col("_before")).alias("_goes_on")))
+    in_order = Window.orderBy("stretch")
+    begun = F.when(~F.col("_goes_on") | (F.col("_last") > F.col("_first")), F.col("_last"))
+    edges = (edges.withColumn("_begun", F.max(begun).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+             .withColumn("_followed", F.coalesce(F.lead("_goes_on").over(in_order), F.lit(False)))
+             .where("_goes_on or _followed"))
+    is_rest = F.col("_goes_on") & (F.col("start_us") == F.col("_first"))
+    cut = is_rest | (F.col("_followed") & (F.col("start_us") == F.col("_last")))
+    marked = (runs.join(F.broadcast(edges), "stretch", "left")
+              .withColumn("_cut", F.coalesce(cut, F.lit(False)))
+              .withColumn("start_us", F.when(is_rest, F.col("_begun")).otherwise(F.col("start_us"))))
+    columns = ["start_us", "end_us", *_KINDS]
+    whole = marked.where("not _cut").select(*columns).unionByName(
+        _joined(marked.where("_cut"), "start_us").select(*columns))
     return whole.select(
         "start_us", "end_us", (F.col("end_us") - F.col("start_us")).alias("duration_us"),
-        F.col("patterns").cast("array<int>").alias("patterns"), F.size("patterns").alias("npatterns"),
-        "jobs", F.size("jobs").alias("njobs"),
-        F.col("days").cast("array<int>").alias("days"), F.size("days").alias("ndays"))
+        "patterns", F.size("patterns").alias("npatterns"), "jobs", F.size("jobs").alias("njobs"),
+        "days", F.size("days").alias("ndays"))
 
 
 def _hour(us: Column) -> Column:

@@ -1,6 +1,6 @@
 import random
 
-from iophase.operators.merged_trace import load_by_hour, merged_trace
+from iophase.operators.merged_trace import _segments, load_by_hour, merged_trace
 from iophase.plans import calendar, jobs
 from iophase.sources import tables
 from iophase.sources.tables import PHASES_SCHEMA
@@ -70,3 +70,9 @@ def test_merged_table_answers_questions(spark, small_dir, scratch):
     load = calendar.storage_load_by_hour(spark, small_dir).groupBy().sum("job_us", "busy_us").first()
     periods = jobs.job_access_periods(spark, small_dir).selectExpr("sum(end_us - start_us)").first()
     assert load[0] == periods[0]
+
+
+def test_phases_are_shuffled_once_to_their_stretches(spark, small_dir):
+    segments = _segments(tables.phases(spark, small_dir), 600_000_000)
+    plan = segments._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
