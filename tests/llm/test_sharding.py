@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 
+from iophase.llm.queries import document_shards
 from iophase.llm.sharding import communication_matrix, shard_rows
 
 
@@ -25,3 +26,12 @@ def test_shards_are_even_and_gapless(spark):
     assert max(sizes.values()) - min(sizes.values()) <= 1
     assert {(r["shard"], r["slot"]) for r in got} == {(s, k) for s, n in sizes.items() for k in range(n)}
     assert shard_rows(rows.where("false"), ["id"], 24).count() == 0
+
+
+def test_texts_go_to_their_shards(spark, scratch):
+    spark.range(100).selectExpr("id AS doc_id", "repeat(cast(id AS string), 9) AS text").write.parquet(
+        f"{scratch}/documents.parquet")
+    plan = document_shards(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Window [row_number()" in line]
+    below = plan[plan.index(moved[0]):].splitlines()[1]
+    assert "text#" in below
