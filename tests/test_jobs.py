@@ -1,9 +1,11 @@
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from iophase.operators import contention
 from iophase.operators.contention import job_contention
 from iophase.operators.io_classes import job_io_classes
 from iophase.plans import distributions, jobs, usage
@@ -27,6 +29,19 @@ def test_matches_reference_sql(spark, request, folder, query, sql):
     assert_same(query(spark, data), data, sql)
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_are_summed_by_time_before_they_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(contention, "PAIRS_PER_TASK", 50)
+    rows = [phase(i, 1, [1], [1, 2, 3 + i % 7]) for i in range(100)]
+    found = job_contention(spark.createDataFrame(rows, PHASES_SCHEMA))
+    assert re.search(r"rangepartitioning\(start_us#\d+L ASC NULLS FIRST, 6\)", plan_of(found))
+    by_job = {r.job_id: tuple(r)[1:] for r in found.collect()}
+    assert by_job[1] == (100, 0, 2, 100) and by_job[9] == (14, 0, 1, 14)
+
+
 def test_contention_equals_brute_force(spark):
     rng = random.Random(5)
     rows = [phase(i, rng.randint(-5, 30), rng.choice([[], [1], [1, 2]]),
