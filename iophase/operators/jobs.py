@@ -14,10 +14,9 @@ def job_activity(phases: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per job of some busy phase: phases, time, first start, last end, patterns, name.
 
     One scan: each (job, phase) row is expanded to its distinct pattern ids and
-    the phase's own figures are counted on its first pattern row only. Totals
-    are taken per (job, pattern) first, with a map-side combine, then per job,
-    where the number of (job, pattern) rows is the distinct-pattern count; no
-    job's pattern list is ever gathered into one row.
+    the phase's own figures are counted on its first pattern row only. Patterns
+    are kept as bits, 64 ids to a number, so a task holds about one row per job
+    and no job's pattern list is ever gathered.
     """
     rows = per_job(busy(phases), "start_us", "duration_us", "patterns")
     expanded = rows.select("job_id", "start_us", "duration_us",
@@ -27,17 +26,22 @@ def job_activity(phases: DataFrame, jobs: DataFrame) -> DataFrame:
     def on_first(c):
         return F.when(first, c)
 
-    per_pair = expanded.groupBy("job_id", "pattern_id").agg(
+    # A null id has a number of its own, with one bit.
+    word = F.shiftright("pattern_id", 6)
+    place = F.coalesce(F.col("pattern_id").bitwiseAND(63), F.lit(0))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    per_word = expanded.groupBy("job_id", word.alias("word")).agg(
         F.count(on_first(F.lit(1))).alias("n_phases"),
         F.sum(on_first(F.col("duration_us"))).alias("total_us"),
         F.min(on_first(F.col("start_us"))).alias("first_start_us"),
-        F.max(on_first(F.col("start_us") + F.col("duration_us"))).alias("last_end_us"))
-    main = per_pair.groupBy("job_id").agg(
+        F.max(on_first(F.col("start_us") + F.col("duration_us"))).alias("last_end_us"),
+        F.bit_or(bit).alias("seen"))
+    main = per_word.groupBy("job_id").agg(
         F.sum("n_phases").alias("n_phases"),
         F.sum("total_us").alias("total_us"),
         F.min("first_start_us").alias("first_start_us"),
         F.max("last_end_us").alias("last_end_us"),
-        F.count(F.lit(1)).cast("int").alias("n_patterns"))
+        F.sum(F.bit_count("seen")).cast("int").alias("n_patterns"))
     names = jobs.select("job_id", "job_name").dropDuplicates(["job_id"])
     return (main.join(names, "job_id", "left")
             .select("job_id", "job_name", "n_phases", "total_us", "first_start_us",

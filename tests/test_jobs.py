@@ -8,6 +8,7 @@ import pytest
 from iophase.operators import contention
 from iophase.operators.contention import job_contention
 from iophase.operators.io_classes import job_io_classes
+from iophase.operators.jobs import job_activity
 from iophase.plans import distributions, jobs, usage
 from iophase.sources import tables
 from iophase.sources.tables import PHASES_SCHEMA
@@ -42,6 +43,16 @@ def test_pairs_are_summed_by_time_before_they_are_shuffled(spark, monkeypatch):
     assert by_job[1] == (100, 0, 2, 100) and by_job[9] == (14, 0, 1, 14)
 
 
+def test_patterns_of_a_job_are_counted_without_a_row_for_each(spark):
+    ids = [0, 1, 63, 64, 65, 127, 128, 5000, 2**31 - 1]
+    rows = [phase(i, 2, [p, 1], [7]) for i, p in enumerate(ids)]
+    names = spark.createDataFrame([(7, "log")], "job_id BIGINT, job_name STRING")
+    found = job_activity(spark.createDataFrame(rows, PHASES_SCHEMA), names)
+    assert not re.search(r"hashpartitioning\([^)]*pattern_id", plan_of(found))
+    assert [tuple(r) for r in found.collect()] == [
+        (7, "log", len(ids), 2 * len(ids), 0, len(ids) + 1, len(ids))]
+
+
 def test_contention_equals_brute_force(spark):
     rng = random.Random(5)
     rows = [phase(i, rng.randint(-5, 30), rng.choice([[], [1], [1, 2]]),
