@@ -7,6 +7,8 @@ dimensions. These operators measure and repair that without dropping rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +18,27 @@ from iophase.sources.ingest import PHASE_COLUMNS
 CHECKS = ("end_null", "end_mismatch", "npatterns_mismatch", "njobs_mismatch",
           "ndays_mismatch", "unordered_patterns", "repeated_pattern", "unknown_pattern",
           "zero_duration", "negative_duration", "busy_without_jobs", "repeated_row")
+#: Rows among which one task looks for copies, about.
+ROWS_PER_TASK = 250_000
 
 
 def dedup(phases: DataFrame) -> DataFrame:
     """One row per group of exact copies (lists compared in stored order).
 
-    A hash aggregate on all nine columns with a map-side combine: copies of a
-    hot row collapse inside each task before the shuffle.
+    Rows are dealt to tasks of about ``ROWS_PER_TASK``, so that no task holds more in
+    memory, however large the table is. Rows with more copies than that collapse inside
+    each task before they are shuffled; there can be only a few of them.
     """
-    return phases.select(*PHASE_COLUMNS).dropDuplicates()
+    rows = phases.select(*PHASE_COLUMNS)
+    digest = F.xxhash64(*PHASE_COLUMNS)
+    counts = rows.groupBy(digest.alias("digest")).count()
+    frequent = [r.digest for r in counts.where(F.col("count") > ROWS_PER_TASK).collect()]
+    tasks = math.ceil(rows.count() / ROWS_PER_TASK) or 1
+    others = rows.where(~digest.isin(frequent)) if frequent else rows
+    single = others.repartition(tasks, *PHASE_COLUMNS).dropDuplicates()
+    if not frequent:
+        return single
+    return single.unionByName(rows.where(digest.isin(frequent)).dropDuplicates())
 
 
 def quality_checks(phases: DataFrame, patterns: DataFrame) -> DataFrame:

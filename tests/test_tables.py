@@ -1,14 +1,19 @@
 """Ingest, data quality, per-day and per-job questions against reference SQL."""
 
+import re
+
 import pytest
 
+from iophase.operators import quality
 from iophase.operators.contiguity import contiguity_by_file
 from iophase.plans import calendar as Cal
 from iophase.plans import ingest as I
 from iophase.plans import jobs as J
 from iophase.plans import quality as Q
 from iophase.sources import ingest
+from iophase.sources.tables import PHASES_SCHEMA
 from tests.oracle import assert_same
+from tests.test_periods import phase
 
 CASES = [
     (I.ingest_phase_lines, I.INGEST_PHASE_LINES_SQL),
@@ -44,6 +49,22 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)
 
 
+@pytest.fixture()
+def copies(spark, monkeypatch):
+    """60 different phases, 20 of them twice, and one that comes 50 times."""
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 30)
+    rows = [phase(i, 1, [1], [i]) for i in range(60)]
+    rows += rows[:20] + [phase(99, 1, [2], [5])] * 50
+    return spark.createDataFrame(rows, PHASES_SCHEMA)
+
+
+def test_copies_are_found_in_tasks_of_bounded_size(copies):
+    single = quality.dedup(copies)
+    assert single.count() == single.distinct().count() == 61
+    plan = single._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(start_us.*, 5\), REPARTITION_BY_NUM", plan)
+
+
 def test_every_line_kept_or_rejected_once(spark, odd_dir):
     lines = spark.read.parquet(f"{odd_dir}/phase_lines.parquet")
     kept, rejected = ingest.split_lines(lines)
