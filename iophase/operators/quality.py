@@ -44,11 +44,9 @@ def dedup(phases: DataFrame) -> DataFrame:
 def quality_checks(phases: DataFrame, patterns: DataFrame) -> DataFrame:
     """``check, n_rows``: stored rows (copies counted) failing each check."""
     ids = F.array_distinct("patterns")
-    # Copies collapse map-side into one row with a multiplicity. The dimension is one
-    # row holding all its ids, so every row is tested where it is.
+    # The dimension is one row holding all its ids, so every row is tested where it is.
     known = patterns.agg(F.collect_set("pattern_id").alias("known"))
-    flagged = (phases.select(*PHASE_COLUMNS).groupBy(*PHASE_COLUMNS)
-               .agg(F.count(F.lit(1)).alias("copies")).crossJoin(F.broadcast(known)))
+    flagged = phases.select(*PHASE_COLUMNS).crossJoin(F.broadcast(known))
     unknown = F.filter(F.array_except("patterns", "known"), lambda i: i.isNotNull())
     c = F.col
     sorted_ok = F.expr("""
@@ -68,14 +66,14 @@ def quality_checks(phases: DataFrame, patterns: DataFrame) -> DataFrame:
         "zero_duration": c("duration_us") == 0,
         "negative_duration": c("duration_us") < 0,
         "busy_without_jobs": (F.size("patterns") > 0) & (F.size("jobs") == 0),
-        "repeated_row": F.lit(True),
     }
-    sums = [F.sum(F.when(tests[name], c("copies") - 1 if name == "repeated_row"
-                         else c("copies")).otherwise(0)).alias(name) for name in CHECKS]
-    totals = flagged.agg(*sums)
+    sums = [F.count_if(test).alias(name) for name, test in tests.items()]
+    single = dedup(phases).agg(F.count(F.lit(1)).alias("single"))
+    totals = (flagged.agg(*sums, F.count(F.lit(1)).alias("stored")).crossJoin(single)
+              .withColumn("repeated_row", c("stored") - c("single")))
     stack = ", ".join(f"'{name}', `{name}`" for name in CHECKS)
     return totals.selectExpr(f"stack({len(CHECKS)}, {stack}) AS (check, n_rows)").select(
-        "check", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
+        "check", "n_rows")
 
 
 def unknown_pattern_ids(phases: DataFrame, patterns: DataFrame) -> DataFrame:

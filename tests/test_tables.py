@@ -65,6 +65,15 @@ def test_copies_are_found_in_tasks_of_bounded_size(copies):
     assert re.search(r"hashpartitioning\(start_us.*, 5\), REPARTITION_BY_NUM", plan)
 
 
+def test_checks_do_not_group_whole_rows(spark, copies):
+    patterns = spark.createDataFrame([(1, "a")], "pattern_id INT, pattern_name STRING")
+    found = quality.quality_checks(copies, patterns)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "copies" not in plan
+    counts = {r.check: r.n_rows for r in found.collect()}
+    assert counts["repeated_row"] == 69 and counts["unknown_pattern"] == 50
+
+
 def test_every_line_kept_or_rejected_once(spark, odd_dir):
     lines = spark.read.parquet(f"{odd_dir}/phase_lines.parquet")
     kept, rejected = ingest.split_lines(lines)
