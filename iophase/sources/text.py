@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from iophase.session import run_folder
-from iophase.sources.ingest import KEYED_PHASE_COLUMNS, parse_all, write_phase_table
+from iophase.sources.ingest import KEYED_PHASE_COLUMNS, split_lines, write_phase_table
 from iophase.sources.tables import PATTERNS_SCHEMA
 
-_PLACE = ("file", "_split", "_at")
+#: Bytes of text whose phases are stored in one file, at least.
+TEXT_PER_FILE = 32 << 20
 
 
 def _file_name(spark: SparkSession, path: str) -> Column:
@@ -70,16 +71,16 @@ def load_trace_files(spark: SparkSession, path: str, phases_dir: str,
     """Load the text files under ``path`` into the phase table at ``phases_dir``; return it.
 
     Each phase keeps its source file and line number. Lines that are no phases go to
-    ``quarantine_dir`` with their reason. The text is read and parsed once; numbers are
-    added to the parsed lines, which are stored in the session's shared folder.
+    ``quarantine_dir`` with their reason. The text is read once for each of the two, and
+    each file of phases comes from one or more splits of it, so nothing is shuffled or
+    stored in between.
     """
-    parsed = parse_all(_placed_lines(spark, path), _PLACE)
-    staged = run_folder(spark, "parsed-lines")
-    parsed.write.parquet(staged)
-    lines = _numbered(spark.read.schema(parsed.schema).parquet(staged))
-    write_phase_table(lines.where("reason is null").select(*KEYED_PHASE_COLUMNS), phases_dir)
-    (lines.where("reason is not null").select("file", "line_no", "line", "reason")
-     .write.parquet(quarantine_dir))
+    phases, rejected = split_lines(read_trace_lines(spark, path))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = files.getContentSummary(folder).getLength() // TEXT_PER_FILE + 1
+    write_phase_table(phases.coalesce(parts), phases_dir, balanced=True)
+    rejected.write.parquet(quarantine_dir)
     return spark.read.parquet(phases_dir).select(*KEYED_PHASE_COLUMNS)
 
 

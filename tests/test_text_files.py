@@ -1,4 +1,5 @@
 from collections import defaultdict
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -80,6 +81,17 @@ def test_loaded_files_equal_loaded_lines(spark, small_dir, tmp_path):
     assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, plain.collect())) != []
 
 
+def test_loading_stores_only_its_results(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/a").write_text("start;end\n" + "".join(f"{i};0;1;1;1;-1;0;3;1\n" for i in range(99)))
+    kept = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(kept.iterdir())
+    load_trace_files(spark, f"{tmp_path}/raw", f"{tmp_path}/phases", f"{tmp_path}/quarantine")
+    # The table of splits has one row for each.
+    assert [p.name.rsplit("-", 1)[0] for p in set(kept.iterdir()) - before] == ["splits"]
+    assert spark.read.parquet(f"{tmp_path}/phases").count() == 99
+
+
 def test_analysis_answers_equal_their_questions(spark, small_dir, tmp_path):
     write_files(spark, small_dir, tmp_path / "raw")
     names = tables.patterns(spark, small_dir).collect()
