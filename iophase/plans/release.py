@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import secrets
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,21 +40,35 @@ def _ids(ids: Column) -> Column:
     return F.when(F.size(ids) == 0, "-1").otherwise(F.concat_ws(",", ids.cast("array<string>")))
 
 
+def _rename(rows: pa.Table, names: pa.Table) -> pa.Table:
+    """``rows`` with the released ids of ``names`` in their lists of jobs."""
+    names = names.sort_by("job_id")
+    lists = rows["jobs"].combine_chunks()
+    at = np.searchsorted(names["job_id"].to_numpy(), lists.flatten().to_numpy())
+    offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+    released = names["released_id"].combine_chunks().take(pa.array(at))
+    renamed = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), released, type=lists.type)
+    return rows.set_column(rows.schema.get_field_index("jobs"), "jobs", renamed)
+
+
 def release_lines(phases: DataFrame, key: DataFrame) -> DataFrame:
     """Every phase as the fields of a raw line, with jobs named by ``key``.
 
-    Lists of jobs are translated once each, however many phases have them.
+    Phases are renamed in blocks of 65,536 as they are stored, each with the part of the key
+    that it needs. They are read twice and must come in the same order.
     """
-    lists = phases.where(F.size("jobs") > 0).select("jobs").distinct()
-    renamed = (lists.select("jobs", F.posexplode("jobs").alias("at", "job_id")).join(key, "job_id")
-               .groupBy("jobs").agg(F.sort_array(F.collect_list(F.struct("at", "released_id")))
-                                    ["released_id"].alias("released")))
-    released = F.coalesce("released", F.array().cast("array<bigint>"))
-    return phases.join(renamed, "jobs", "left").select(
+    jobs = F.array_compact(F.coalesce("jobs", F.array().cast("array<bigint>")))
+    block = F.shiftright(F.monotonically_increasing_id(), 16)
+    rows = phases.select("start_us", "duration_us", "patterns", jobs.alias("jobs"), "days",
+                         block.alias("block"))
+    names = (rows.select(F.col("block").alias("of"), F.explode("jobs").alias("job_id")).distinct()
+             .join(key, "job_id"))
+    renamed = rows.groupBy("block").cogroup(names.groupBy("of")).applyInArrow(_rename, rows.schema)
+    return renamed.select(
         F.col("start_us").alias("start"), (F.col("start_us") + F.col("duration_us")).alias("end"),
         F.col("duration_us").alias("duration"),
         _ids(F.col("patterns")).alias("phases"), id_count("patterns").alias("nphases"),
-        _ids(released).alias("jobs"), id_count(released).alias("njobs"),
+        _ids(F.col("jobs")).alias("jobs"), id_count("jobs").alias("njobs"),
         _ids(F.col("days")).alias("days"), id_count("days").alias("ndays"))
 
 

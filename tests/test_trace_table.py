@@ -2,7 +2,9 @@ from iophase.operators.phases import busy
 from iophase.plans import release, usage
 from iophase.sources import tables
 from iophase.sources.ingest import parse_lines
+from iophase.sources.tables import PHASES_SCHEMA
 from iophase.sources.trace_table import TraceTable
+from tests.test_periods import phase
 
 
 def listed(df):
@@ -52,3 +54,11 @@ def test_release_hides_jobs_and_keeps_answers(spark, small_dir, scratch):
     again = release.released_ids(key.select("job_id"), "s")
     assert listed(again) == listed(key.select("job_id", "released_id"))
     assert listed(release.released_ids(key.select("job_id"), "t")) != listed(again)
+
+
+def test_released_lines_are_not_joined_by_lists_of_jobs(spark):
+    rows = [phase(3, 2, [4, 1], [30, 10, 30]), phase(5, 1, [], []), phase(6, 1, [1], [20])]
+    key = spark.createDataFrame([(10, 2), (20, 3), (30, 1)], "job_id BIGINT, released_id BIGINT")
+    found = release.release_lines(spark.createDataFrame(rows, PHASES_SCHEMA), key)
+    assert "[jobs#" not in found._jdf.queryExecution().executedPlan().toString().split("Join")[1][:20]
+    assert sorted(r.jobs for r in found.collect()) == ["-1", "1,2,1", "3"]
