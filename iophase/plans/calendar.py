@@ -44,8 +44,8 @@ def trace_merge_sources(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def storage_load_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When the storage is busiest, from the merged trace."""
-    return merged_trace.load_by_hour(trace_merge_sources(spark, data_dir))
+    """When the storage is busiest, from the merged trace, which is not stored for this."""
+    return merged_trace.load_by_hour(merged_trace.merged_trace(tables.phases(spark, data_dir)))
 
 
 # DuckDB statements of the same questions, used by the tests.

@@ -1,7 +1,9 @@
+import os
 import random
 
 from iophase.operators.merged_trace import _segments, load_by_hour, merged_trace
 from iophase.plans import calendar, jobs
+from iophase.session import checkpoint_root
 from iophase.sources import tables
 from iophase.sources.tables import PHASES_SCHEMA
 
@@ -72,6 +74,15 @@ def test_merged_table_answers_questions(spark, small_dir, scratch):
     assert load[0] == periods[0]
 
 
+def test_load_does_not_store_the_merged_trace(spark, small_dir, scratch):
+    want = listed(load_by_hour(calendar.trace_merge_sources(spark, small_dir, scratch)))
+    folder = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    assert listed(calendar.storage_load_by_hour(spark, small_dir)) == want != []
+    made = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert made == {"merged-stretches"}
+
+
 def test_phases_are_shuffled_once_to_their_stretches(spark, small_dir):
     segments = _segments(tables.phases(spark, small_dir), 600_000_000)
     plan = segments._jdf.queryExecution().executedPlan().toString()
