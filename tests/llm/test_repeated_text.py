@@ -4,6 +4,7 @@ from collections import defaultdict
 import pytest
 
 from iophase.llm import repeated_text
+from iophase.llm.queries import repeated_strings
 from iophase.llm.repeated_text import remove_repeats
 
 
@@ -43,6 +44,21 @@ def test_bytes_equal_brute_force(spark, monkeypatch, keep_first, crowded):
                for r in got)
 
 
+def test_passages_of_400_bytes_go_and_sizes_stay_those_of_the_input(spark, scratch):
+    rng = random.Random(7)
+    rows = []
+    for size in (399, 400, 401):
+        passage = "".join(rng.choices("abcdefgh", k=size))  # made up for the test
+        rows += [(size, f"<{passage}>"), (size + 1000, f"({passage})")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["text"])
+           for r in repeated_strings(spark, scratch).collect()}
+    assert got == {399: (401, 0, 0, rows[0][1]), 1399: (401, 0, 0, rows[1][1]),
+                   400: (402, 400, 1, "<>"), 1400: (402, 400, 1, "()"),
+                   401: (403, 401, 1, "<>"), 1401: (403, 401, 1, "()")}
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = remove_repeats(odd_docs).collect()
     by_id = {r["doc_id"]: r["text"] for r in got if r["doc_id"] is not None}
